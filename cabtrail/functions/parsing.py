@@ -54,31 +54,30 @@ def parse_time_utc_millis(tok: Column, tz: str = "UTC") -> Column:
     return F.when(tok.rlike(TIME_PATTERN), F.unix_millis(instant))
 
 
-def parsed_columns(value: Column, tz: str = "UTC") -> dict[str, Column]:
-    """Typed fields and the first reject reason of a line.
-
-    The returned expressions refer to a ``_tok`` array column that
-    :func:`with_tokens` adds, so the split runs once per row.
-    """
-    tok = F.col("_tok")
+def field_columns(tok: Column, tz: str = "UTC") -> dict[str, Column]:
+    """Typed fields of a token array (null where a token does not parse)."""
     n_ok = tok.isNotNull() & (F.size(tok) == 8)
 
     def at(i: int) -> Column:
         return F.when(n_ok, F.get(tok, i))
 
     time = at(1)
-    utc = parse_time_utc_millis(time, tz)
-    lon, lat, direction, speed = (parse_double(at(i)) for i in (2, 3, 4, 5))
-    passenger = parse_int(at(6))
-    numbers_ok = (lon.isNotNull() & lat.isNotNull() & direction.isNotNull()
-                  & speed.isNotNull() & passenger.isNotNull())
-    coords_ok = (~F.isnan(lon) & ~F.isnan(lat) & lon.between(-180.0, 180.0)
-                 & lat.between(-90.0, 90.0))
-    reason = (F.when(~n_ok, F.lit("field_count"))
-              .when(utc.isNull(), F.lit("bad_time"))
-              .when(~numbers_ok, F.lit("bad_number"))
-              .when(~coords_ok, F.lit("bad_coordinate")))
     return {
-        "taxi_id": at(0), "time": time, "lon": lon, "lat": lat, "direction": direction,
-        "speed": speed, "passenger": passenger, "utc": utc, "reject_reason": reason,
+        "_n_ok": n_ok, "taxi_id": at(0), "time": time,
+        "lon": parse_double(at(2)), "lat": parse_double(at(3)),
+        "direction": parse_double(at(4)), "speed": parse_double(at(5)),
+        "passenger": parse_int(at(6)), "utc": parse_time_utc_millis(time, tz),
     }
+
+
+def reject_reason() -> Column:
+    """First failing check over the columns of :func:`field_columns`."""
+    lon, lat = F.col("lon"), F.col("lat")
+    numbers_ok = (lon.isNotNull() & lat.isNotNull() & F.col("direction").isNotNull()
+                  & F.col("speed").isNotNull() & F.col("passenger").isNotNull())
+    coords_ok = (~F.isnan(lon) & ~F.isnan(lat) & lon.between(-180.0, 180.0)
+                 & lat.between(-90.0, 90.0))
+    return (F.when(~F.col("_n_ok"), F.lit("field_count"))
+            .when(F.col("utc").isNull(), F.lit("bad_time"))
+            .when(~numbers_ok, F.lit("bad_number"))
+            .when(~coords_ok, F.lit("bad_coordinate")))

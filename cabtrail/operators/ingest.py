@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.geohash import with_geohash
-from cabtrail.functions.parsing import parse_time_utc_millis, parsed_columns, tokens
-from cabtrail.schemas import POINT_COLUMNS, POINT_WITH_CELL_COLUMNS
+from cabtrail.functions.parsing import field_columns, parse_time_utc_millis, reject_reason, tokens
+from cabtrail.schemas import POINT_COLUMNS, POINT_FIELDS, POINT_WITH_CELL_COLUMNS
 
 COARSE_PRECISION = 4
 FINE_PRECISION = 8
@@ -21,10 +21,18 @@ def parse_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     (not a real zero-padded ``yyyy-MM-dd HH:mm:ss``), ``bad_number`` (a
     token 2-6 not a number of its kind), ``bad_coordinate`` (longitude or
     latitude out of range or NaN).
+
+    The split, each field and the reason are separate projections, so
+    each is computed once per row. The one-row ``inline`` at the end keeps
+    later filters on ``reject_reason`` from being pushed below it, which
+    would copy the whole parse into the filter condition.
     """
-    cols = parsed_columns(F.col("value"), tz)
-    return (lines.withColumn("_tok", tokens(F.col("value")))
-            .select("seq", "value", *[c.alias(n) for n, c in cols.items()]))
+    fields = field_columns(F.col("_tok"), tz)
+    staged = (lines.select("seq", "value", tokens(F.col("value")).alias("_tok"))
+              .select("seq", "value", *[c.alias(n) for n, c in fields.items()])
+              .withColumn("reject_reason", reject_reason()))
+    cols = ["seq", "value", *POINT_FIELDS, "reject_reason"]
+    return staged.select(F.inline(F.array(F.struct(*cols))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -105,3 +105,28 @@ def taxi_day_activity(day_table: DataFrame, changes: DataFrame) -> DataFrame:
             .select("day", "taxi_id", "n_points", "first_utc", "last_utc",
                     F.coalesce("pickups", F.lit(0)).cast("long").alias("pickups"),
                     F.coalesce("dropoffs", F.lit(0)).cast("long").alias("dropoffs")))
+
+
+def late_points_report(emitted_segments: DataFrame, lines: DataFrame,
+                       fence: Fence = OPEN_FENCE, window_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Fenced points of the feed that no emitted segment holds: the points a windowed
+    stream dropped as late. ``lines`` is the feed the stream read."""
+    from cabtrail.operators.ingest import ingest_points_with_cell
+    fenced = ingest_points_with_cell(lines).filter(fence.contains()).dropDuplicates(["seq"])
+    kept = emitted_segments.select(F.explode("points.seq").alias("seq"))
+    return (fenced.join(kept, on="seq", how="left_anti")
+            .select("seq", "taxi_id", "utc",
+                    segment_code(F.col("utc"), F.col("cell_id"), window_ms).alias("code")))
+
+
+def watermark_report(progress: DataFrame, delay_ms: int = 120_000) -> DataFrame:
+    """Per micro-batch: lines read, the greatest valid event time so far and the watermark.
+
+    ``progress`` has one row per micro-batch, so the running maximum runs
+    over a table whose size is the number of batches.
+    """
+    from pyspark.sql import Window
+    w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    return (progress.select("batch", "n_lines", "n_timed", "max_utc")
+            .withColumn("max_utc_seen", F.max("max_utc").over(w))
+            .withColumn("watermark", F.col("max_utc_seen") - F.lit(delay_ms)))

@@ -28,4 +28,4 @@ def write_documents(docs: DataFrame, path: str, mode: str = "overwrite") -> None
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT_SCHEMA).json(path)
+    return spark.read.schema(DOCUMENT_SCHEMA).json(path).select("time", "location")

@@ -43,11 +43,11 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
     """
     raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return kafka_to_lines(raw)
+    return kafka_to_lines(raw).select("seq", "value")
 
 
 def kafka_to_lines(raw: DataFrame) -> DataFrame:
-    """Kafka records to ``seq, value``; ``seq`` packs partition (high bits) and offset."""
+    """Kafka records to ``seq, value, broker_time``; ``seq`` packs partition (high bits) and offset."""
     return raw.select(
         (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("seq"),
-        F.col("value").cast("string").alias("value"))
+        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("broker_time"))

@@ -1,0 +1,30 @@
+"""Per-taxi passenger state for the occupancy stream.
+
+One integer per taxi, the passenger value of its last point in arrival
+(``seq``) order, kept without expiry: resetting it would invent a pickup.
+Within a micro-batch a taxi's rows are sorted by ``seq`` before the
+differences are taken.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+CHANGE_SCHEMA = "seq long, taxi_id string, utc long, lat double, lon double, delta int"
+STATE_SCHEMA = "passenger int"
+
+
+def passenger_changes(key: tuple, frames: Iterator[pd.DataFrame],
+                      state: GroupState) -> Iterator[pd.DataFrame]:
+    """Non-zero passenger deltas of one taxi's rows in this micro-batch."""
+    batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
+    previous = state.get[0] if state.exists else 0
+    passenger = batch["passenger"].astype("int64")
+    before = passenger.shift(1).fillna(previous).astype("int64")
+    batch = batch.assign(delta=(passenger - before).astype("int32"))
+    state.update((int(passenger.iloc[-1]),))
+    changed = batch[batch["delta"] != 0]
+    yield changed[["seq", "taxi_id", "utc", "lat", "lon", "delta"]]

@@ -15,7 +15,8 @@ from cabtrail.functions.timekeys import HOUR_FORMAT, format_millis
 from cabtrail.operators.sequence import (CHUNK, HEAVY_ROWS, previous_value, time_chunk,
                                          with_chunks)
 
-TIME_ORDER = [F.col("utc"), F.col("seq")]
+def _time_order():
+    return [F.col("utc"), F.col("seq")]
 
 
 def occupancy_delta(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
@@ -24,7 +25,7 @@ def occupancy_delta(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
 
     ``points`` must hold one row per ``seq``.
     """
-    prev = previous_value(points, ["taxi_id"], TIME_ORDER, "passenger", "_prev_p", default=0,
+    prev = previous_value(points, ["taxi_id"], _time_order(), "passenger", "_prev_p", default=0,
                           chunk=time_chunk("utc"), heavy_rows=heavy_rows)
     return prev.select("seq", "taxi_id", "utc", "lat", "lon",
                        (F.col("passenger") - F.col("_prev_p")).cast("int").alias("delta"), *keep)
@@ -45,7 +46,7 @@ def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame
     """
     occ = (F.col("passenger") > 0)
     c = with_chunks(points.withColumn("_occ", occ), ["taxi_id"], time_chunk("utc"), heavy_rows)
-    local = Window.partitionBy("taxi_id", CHUNK).orderBy(*TIME_ORDER)
+    local = Window.partitionBy("taxi_id", CHUNK).orderBy(*_time_order())
     prev_occ = F.coalesce(F.lag("_occ").over(local), F.lit(False))
     c = (c.withColumn("_start", (F.col("_occ") & ~prev_occ).cast("long"))
          .withColumn("_first", F.row_number().over(local) == 1))
@@ -53,8 +54,8 @@ def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame
     across = Window.partitionBy("taxi_id").orderBy(CHUNK)
     summary = (c.groupBy("taxi_id", CHUNK)
                .agg(F.sum("_start").alias("_starts"),
-                    F.max_by("_occ", F.struct(*TIME_ORDER)).alias("_last_occ"),
-                    F.min_by("_occ", F.struct(*TIME_ORDER)).alias("_first_occ"))
+                    F.max_by("_occ", F.struct(*_time_order())).alias("_last_occ"),
+                    F.min_by("_occ", F.struct(*_time_order())).alias("_first_occ"))
                .withColumn("_join", F.coalesce(F.lag("_last_occ").over(across), F.lit(False))
                            & F.col("_first_occ"))
                .withColumn("_net", F.col("_starts") - F.col("_join").cast("long"))
@@ -64,8 +65,8 @@ def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame
     numbered = (c.join(summary, on=["taxi_id", CHUNK], how="left")
                 .withColumn("_trip", F.col("_cum") - F.col("_join").cast("long") + F.col("_carry"))
                 .filter(F.col("_occ")))
-    first = F.min_by(F.struct("seq", "utc", "lat", "lon"), F.struct(*TIME_ORDER))
-    last = F.max_by(F.struct("utc", "lat", "lon"), F.struct(*TIME_ORDER))
+    first = F.min_by(F.struct("seq", "utc", "lat", "lon"), F.struct(*_time_order()))
+    last = F.max_by(F.struct("utc", "lat", "lon"), F.struct(*_time_order()))
     trips = (numbered.groupBy("taxi_id", "_trip")
              .agg(first.alias("_s"), last.alias("_e"), F.count(F.lit(1)).alias("n_points")))
     return trips.select("taxi_id", F.col("_s.seq").alias("start_seq"),

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from cabtrail.functions.timekeys import (DAY_FORMAT, MINUTE_FORMAT, MINUTE_MS, format_millis,
                                          window_start)
 
-EARLIEST = F.struct(F.col("utc"), F.col("seq"))
-
-
 def traj_id(taxi_id="taxi_id", utc="utc"):
     """``yyyyMMdd-<taxi id>``: the day of the point and the whole taxi id."""
     return F.concat(format_millis(utc, DAY_FORMAT), F.lit("-"), F.col(taxi_id))

@@ -39,8 +39,17 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+          "double": T.DoubleType(), "binary": T.BinaryType()}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """``name type, ...`` with flat types, built without a running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ]))
+    return T.StructType(fields)
 
 
 POINT_TABLE = TableSpec(

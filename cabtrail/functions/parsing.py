@@ -28,18 +28,18 @@ def tokens(value: Column) -> Column:
     return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
 
 
-def _strip(tok: Column) -> Column:
-    return F.regexp_replace(tok, rf"^{_WS}+|{_WS}+$", "")
-
-
 def parse_double(tok: Column) -> Column:
-    """A decimal token as double, or null when it is not a decimal number."""
-    return F.when(tok.rlike(DECIMAL_PATTERN), _strip(tok).try_cast("double"))
+    """A decimal token as double, or null when it is not a decimal number.
+
+    The pattern admits only ASCII whitespace around the number, which the
+    cast trims itself.
+    """
+    return F.when(tok.rlike(DECIMAL_PATTERN), tok.try_cast("double"))
 
 
 def parse_int(tok: Column) -> Column:
     """A whole-number token as int, or null when it is not one or overflows."""
-    return F.when(tok.rlike(INTEGER_PATTERN), _strip(tok).try_cast("int"))
+    return F.when(tok.rlike(INTEGER_PATTERN), tok.try_cast("int"))
 
 
 def parse_time_utc_millis(tok: Column, tz: str = "UTC") -> Column:

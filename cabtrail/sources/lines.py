@@ -27,7 +27,18 @@ def read_lines(spark: SparkSession, path: str, dedupe: bool = True) -> DataFrame
     filter, where far fewer rows take part in the shuffle.
     """
     lines = read_topic_table(spark, path).select("seq", "value")
-    return drop_redelivered(lines) if dedupe else lines
+    return drop_redelivered(lines) if dedupe else spread(lines)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are.
+
+    A stored feed written as one large row group scans as one task, and
+    parsing is CPU-bound; a round-robin repartition then lets every core
+    parse. A large feed scans as many splits already and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def drop_redelivered(df: DataFrame) -> DataFrame:

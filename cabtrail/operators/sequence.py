@@ -36,6 +36,7 @@ def with_chunks(df: DataFrame, keys: Sequence[str], chunk: Column,
     """
     if not keys:
         return df.withColumn(CHUNK, chunk.cast("long"))
+    df = materialize(df)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     heavy = (counts.filter(F.col("_n") > heavy_rows)
              .orderBy(F.desc("_n")).limit(max_heavy_keys)
@@ -45,6 +46,19 @@ def with_chunks(df: DataFrame, keys: Sequence[str], chunk: Column,
             .drop("_heavy"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    The key counts and the scan both read the input; without this the
+    optimizer prunes them to different column sets and the upstream parse
+    runs twice. The checkpoint also cuts the lineage, so a lost executor
+    re-reads it instead of recomputing the parse.
+    """
+    from cabtrail.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _windows(keys: Sequence[str], order: Sequence[Column]):
     local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)

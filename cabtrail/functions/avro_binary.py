@@ -48,11 +48,34 @@ def long_hex(x) -> Column:
     return varint_hex(zigzag(_c(x)))
 
 
+def double_bits(x) -> Column:
+    """IEEE 754 bits of a double as a long, computed arithmetically so it stays in generated code.
+
+    Finite values: exponent from ``log2`` corrected against exact powers of
+    two, mantissa by exact scaling; subnormals scale by 2^1074 in two exact
+    steps. NaN gives the canonical quiet NaN; the sign is read from the
+    value's text so that -0.0 keeps its sign.
+    """
+    x = _c(x).cast("double")
+    a = F.abs(x)
+    e0 = F.floor(F.log2(a))
+    e = (F.when(F.pow(F.lit(2.0), e0) > a, e0 - 1)
+         .when(F.pow(F.lit(2.0), e0 + 1) <= a, e0 + 1).otherwise(e0))
+    normal = (F.shiftleft((e + 1023).cast("long"), 52)
+              + ((a / F.pow(F.lit(2.0), e) - 1.0) * F.lit(2.0 ** 52)).cast("long"))
+    subnormal = (a * F.lit(2.0 ** 1022) * F.lit(2.0 ** 52)).cast("long")
+    magnitude = (F.when(F.isnan(x), F.lit(0x7FF8000000000000))
+                 .when(a == float("inf"), F.lit(0x7FF0000000000000))
+                 .when(a == 0.0, F.lit(0))
+                 .when(a < F.lit(2.0 ** -1022), subnormal)
+                 .otherwise(normal))
+    negative = x.cast("string").startswith("-")
+    return F.when(negative, magnitude.bitwiseOR(F.lit(-(1 << 63)))).otherwise(magnitude)
+
+
 def double_hex(x) -> Column:
     """Avro ``double``: the raw IEEE 754 bits, least significant byte first."""
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"),
-                     _c(x).cast("double")).cast("long")
-    big_endian = F.lpad(F.hex(bits), 16, "0")
+    big_endian = F.lpad(F.hex(double_bits(x)), 16, "0")
     # Reversing the text reverses the nibbles; swapping each pair back gives the bytes reversed.
     return F.regexp_replace(F.reverse(big_endian), "(.)(.)", "$2$1")
 

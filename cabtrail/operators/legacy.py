@@ -1,4 +1,4 @@
-"""The lenient parser of the original jobs, reproduced to compare with stores it wrote.
+"""The lenient parser that wrote the older point and segment stores, reproduced to compare with them.
 
 Differences from :mod:`cabtrail.operators.ingest`, all deliberate:
 
@@ -13,7 +13,7 @@ Differences from :mod:`cabtrail.operators.ingest`, all deliberate:
   read gives ``utc`` 0;
 * the cell is left empty when a coordinate is out of range.
 
-A line with a wrong token count or no text made the original job stop;
+A line with a wrong token count or no text stopped that parser's job;
 here it gives a row with ``error = 'invalid_record'`` and empty fields.
 """
 
@@ -57,7 +57,7 @@ def lenient_millis(text: Column, tz: str = "UTC") -> Column:
 
 
 def legacy_parse(lines: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Half-filled records as the original parser produced them, one row per line."""
+    """Half-filled records as the lenient parser produced them, one row per line."""
     tok = F.col("_tok")
     valid = tok.isNotNull() & (F.size(tok) == 8)
 
@@ -81,7 +81,7 @@ def legacy_parse(lines: DataFrame, tz: str = "UTC") -> DataFrame:
                       .cast("long").alias("utc"),
                       (valid & all_ok).alias("_full"),
                       F.when(~valid, F.lit("invalid_record")).alias("error")))
-    # NaN coordinates bisect to the lowest cell in the original; out-of-range ones get no cell.
+    # NaN coordinates bisect to the lowest cell in the lenient parser; out-of-range ones get no cell.
     in_range = (F.abs("lat") <= 90) & (F.abs("lon") <= 180) | F.isnan("lat") | F.isnan("lon")
     staged = (staged.withColumn("_glat", F.when(F.isnan("lat"), F.lit(-90.0)).otherwise(F.col("lat")))
               .withColumn("_glon", F.when(F.isnan("lon"), F.lit(-180.0)).otherwise(F.col("lon"))))

@@ -218,6 +218,58 @@ FROM ranked GROUP BY code, taxi_id"""
 
 SEGMENT_TABLE_SQL = _segment_table_sql()
 
+def _text(x: str) -> str:
+    """Double as text with at least one fractional digit (the values here need no exponent)."""
+    return f"CASE WHEN isnan({x}) THEN 'NaN' ELSE {x}::VARCHAR END"
+
+
+_LINE = (f"taxi_id || ',' || time || ',' || {_text('lon')} || ',' || {_text('lat')} || ',' || "
+         f"{_text('direction')} || ',' || {_text('speed')} || ',' || passenger::VARCHAR || ',' || utc::VARCHAR")
+
+CHANGE_DOCUMENTS_SQL = f"WITH {PARSED_CTE}{_DELTA_CTE}\n" + \
+    f"SELECT utc::VARCHAR AS time, {_text('lat')} || ',' || {_text('lon')} AS location FROM delta WHERE delta <> 0"
+POINT_DOCUMENTS_SQL = _with(f"SELECT utc::VARCHAR AS time, {_text('lat')} || ',' || {_text('lon')} AS location "
+                            "FROM closed_points")
+CSV_EXPORT_SQL = _with(f"SELECT seq, {_LINE} AS line FROM points")
+POINT_TABLE_SQL = _with(f"""
+, keyed AS (SELECT *, {_geohash('lat', 'lon', 8)} AS cell8 FROM points
+  WHERE lon > 114.3509 AND lon < 114.3757 AND lat > 30.5184 AND lat < 114.3757),
+best AS (SELECT cell8, utc, taxi_id, max(seq) AS seq FROM keyed GROUP BY ALL)
+SELECT {_fmt('k.utc', '%Y%m%d')} AS day, k.cell8, k.utc, k.taxi_id, k.cell8 || k.utc::VARCHAR AS row_key,
+  k.seq, {_LINE.replace('taxi_id', 'k.taxi_id').replace("time ||", "k.time ||")} AS line
+FROM keyed k JOIN best b USING (cell8, utc, taxi_id, seq)""")
+TAXI_DAY_ACTIVITY_SQL = f"WITH {PARSED_CTE}{_DELTA_CTE}" + f""",
+days AS (SELECT {_fmt('utc', '%Y%m%d')} AS day, taxi_id, utc FROM closed_points GROUP BY ALL),
+pts AS (SELECT day, taxi_id, count(*) AS n_points, min(utc) AS first_utc, max(utc) AS last_utc
+  FROM days GROUP BY ALL),
+ch AS (SELECT {_fmt('utc', '%Y%m%d')} AS day, taxi_id, count(*) FILTER (WHERE delta > 0) AS pickups,
+  count(*) FILTER (WHERE delta < 0) AS dropoffs FROM delta WHERE delta <> 0 GROUP BY ALL)
+SELECT p.day, p.taxi_id, n_points, first_utc, last_utc, coalesce(pickups, 0) AS pickups,
+  coalesce(dropoffs, 0) AS dropoffs FROM pts p LEFT JOIN ch USING (day, taxi_id)"""
+ARRIVAL_ORDER_CHANGES_SQL = _with("""
+, d AS (SELECT seq, taxi_id, utc, lat, lon,
+  (passenger - coalesce(lag(passenger) OVER (PARTITION BY taxi_id ORDER BY seq), 0))::INTEGER AS delta
+  FROM closed_points)
+SELECT * FROM d WHERE delta <> 0""")
+SEGMENT_CONSISTENCY_CHECK_SQL = f"""WITH {_STORED_SEGMENTS},
+rows AS (SELECT row_number() OVER () AS rid, * FROM stored),
+ex AS (SELECT rid, code, taxi_id, unnest(points) AS p, generate_subscripts(points, 1) AS pos FROM rows),
+win AS (SELECT *, lag(p) OVER (PARTITION BY rid ORDER BY pos) AS prev,
+  epoch_ms(strptime(substr(code, 1, 14), '%Y%m%d%H%M%S')) AS start FROM ex),
+problems AS (
+  SELECT code, taxi_id, pos, 'outside_window' AS problem, p.utc AS utc FROM win
+    WHERE p.utc IS NULL OR p.utc < start OR p.utc >= start + 1800000
+  UNION ALL SELECT code, taxi_id, pos, 'other_cell', p.utc FROM win
+    WHERE p.cell_id IS DISTINCT FROM substr(code, 15)
+  UNION ALL SELECT code, taxi_id, pos, 'other_taxi', p.utc FROM win
+    WHERE p.taxi_id IS DISTINCT FROM taxi_id
+  UNION ALL SELECT code, taxi_id, pos, 'out_of_order', p.utc FROM win
+    WHERE pos > 1 AND p.utc < prev.utc
+  UNION ALL SELECT code, taxi_id, pos, 'repeat', p.utc FROM win
+    WHERE pos > 1 AND p IS NOT DISTINCT FROM prev)
+SELECT code, taxi_id, pos::INTEGER AS pos, problem, utc FROM problems"""
+
+
 REFERENCE_SQL = {
     "read_lines": READ_LINES_SQL,
     "ingest_points": INGEST_POINTS_SQL,
@@ -251,4 +303,24 @@ REFERENCE_SQL = {
     "arrival_disorder_report": ARRIVAL_DISORDER_REPORT_SQL,
     "late_point_audit": LATE_POINT_AUDIT_SQL,
     "segment_points_exploded": SEGMENT_POINTS_EXPLODED_SQL,
+    "segment_consistency_check": SEGMENT_CONSISTENCY_CHECK_SQL,
+    "change_documents": CHANGE_DOCUMENTS_SQL,
+    "point_documents": POINT_DOCUMENTS_SQL,
+    "point_document_job": POINT_DOCUMENTS_SQL,
+    "csv_export": CSV_EXPORT_SQL,
+    "point_table": POINT_TABLE_SQL,
+    "point_archive_job": POINT_TABLE_SQL,
+    "taxi_day_activity": TAXI_DAY_ACTIVITY_SQL,
+}
+
+# The streaming queries store exactly what their batch forms compute.
+STREAM_REFERENCE_SQL = {
+    "stream_lines": READ_LINES_SQL,
+    "point_archive_stream": POINT_TABLE_SQL,
+    "segment_stream": SEGMENT_TABLE_SQL,
+    "daily_trajectory_stream": DAILY_TRAJECTORY_TABLE_SQL,
+    "cell_minute_index_stream": CELL_MINUTE_TABLE_SQL,
+    "point_document_stream": POINT_DOCUMENTS_SQL,
+    "first_point_sample_stream": FIRST_PER_WINDOW_SQL,
+    "occupancy_change_stream": ARRIVAL_ORDER_CHANGES_SQL,
 }

@@ -38,20 +38,31 @@ def run_to_end(start: Callable[..., object], lines: DataFrame, root: str, **kwar
 def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folder: str, root: str,
                         pattern: str = FEED_FILE, max_files_per_trigger: int | None = None,
                         recursive: bool = False, **kwargs) -> None:
-    """Run a windowed stream over a finite feed, then close every window with a marker line."""
+    """Run a windowed stream over a finite feed, then close every window with a marker line.
+
+    The marker arrives through a second file source in ``<root>/_control``.
+    When the feed is read in one micro-batch the marker is sent with it:
+    the watermark moves only after the batch, so no line of it is late,
+    and the following no-data batch emits every window. When the feed is
+    read in several micro-batches the marker is sent after the last one
+    and the query is resumed from its checkpoint.
+    """
     control = f"{root}/_control"
-    empty = spark.createDataFrame([], GPS_LINES)
-    empty.write.mode("overwrite").parquet(control)
+    marker = spark.createDataFrame([(-1, sj.end_marker_line())], "seq long, value string").select(
+        "seq", F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("long").alias("kafka_offset"),
+        F.lit(None).cast("string").alias("msg_key"), "value",
+        F.lit("9999-12-31 23:59:59").cast("timestamp").alias("broker_time"))
 
     def lines() -> DataFrame:
         return feed_stream(spark, folder, pattern, max_files_per_trigger, recursive).unionByName(
             stream_topic_files(spark, control))
 
+    if max_files_per_trigger is None:
+        marker.write.mode("overwrite").parquet(control)
+        run_to_end(start, lines(), root, **kwargs)
+        return
+    spark.createDataFrame([], GPS_LINES).write.mode("overwrite").parquet(control)
     run_to_end(start, lines(), root, **kwargs)
-    marker = spark.createDataFrame([(-1, sj.end_marker_line())], "seq long, value string").select(
-        "seq", F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("long").alias("kafka_offset"),
-        F.lit(None).cast("string").alias("msg_key"), "value",
-        F.lit("9999-12-31 23:59:59").cast("timestamp").alias("broker_time"))
     marker.write.mode("append").parquet(control)
     run_to_end(start, lines(), root, **kwargs)
 

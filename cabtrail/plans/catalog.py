@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.functions.geohash import with_geohash
 from cabtrail.functions.timekeys import (DAY_FORMAT, HALF_HOUR_MS, MINUTE_FORMAT, SECOND_FORMAT,
-                                         big_endian_long, day_key, format_millis, minute_key,
+                                         big_endian_long, day_key, minute_key,
                                          segment_code, taxi_time_qualifier, time_label)
 from cabtrail.operators import audit
 from cabtrail.operators.fences import geofence_closed, geofence_open, moving_points
@@ -30,7 +30,7 @@ from cabtrail.operators.segments import segment_points, segment_rows
 from cabtrail.operators.segments import segment_summary as summary_of
 from cabtrail.operators.segments import segment_wide_rows as wide_rows_of
 from cabtrail.operators.versions import (archive_occupancy_changes as archive_changes_of,
-                                         compact_segments, latest_point_versions,
+                                         latest_point_versions,
                                          latest_segment_writes)
 from cabtrail.operators.versions import daily_trajectories as trajectories_of
 from cabtrail.plans import jobs

@@ -45,13 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written intermediate tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Only when neither is set, as in a local test session, a fresh local
-    folder is created and registered.
+    Only when neither is set and the session runs in local mode, as in a
+    test, a fresh local folder is created and registered; on a cluster an
+    unset folder is an error, since a machine-local one would not survive
+    the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cabtrail-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from cabtrail.operators.ingest import ingest_points, line_quality_report, parse_lines, with_event_time
 from cabtrail.operators.legacy import legacy_parse
 

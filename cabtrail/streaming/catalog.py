@@ -30,14 +30,26 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
     return stream_topic_files(spark, folder, pattern, max_files_per_trigger, recursive=recursive)
 
 
-def run_to_end(start: Callable[..., object], lines: DataFrame, root: str, **kwargs) -> None:
+def run_to_end(start: Callable[..., object], lines: DataFrame, root: str, **kwargs) -> int:
+    """Run a query until all available input is processed; returns the rows it dropped as late."""
     query = start(lines, root, f"{root}/_checkpoint", trigger=None, **kwargs)
     query.awaitTermination()
+    return dropped_as_late(query)
+
+
+def dropped_as_late(query) -> int:
+    """Rows the query's stateful operators dropped behind the watermark, over its recent batches."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(n or 0)
+    return total
 
 
 def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folder: str, root: str,
                         pattern: str = FEED_FILE, max_files_per_trigger: int | None = None,
-                        recursive: bool = False, **kwargs) -> None:
+                        recursive: bool = False, **kwargs) -> int:
     """Run a windowed stream over a finite feed, then close every window with a marker line.
 
     The marker arrives through a second file source in ``<root>/_control``.
@@ -45,7 +57,8 @@ def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folde
     the watermark moves only after the batch, so no line of it is late,
     and the following no-data batch emits every window. When the feed is
     read in several micro-batches the marker is sent after the last one
-    and the query is resumed from its checkpoint.
+    and the query is resumed from its checkpoint. Returns the number of
+    rows dropped as late, which is also stored in ``<root>/_late_rows``.
     """
     control = f"{root}/_control"
     marker = spark.createDataFrame([(-1, sj.end_marker_line())], "seq long, value string").select(
@@ -59,12 +72,16 @@ def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folde
 
     if max_files_per_trigger is None:
         marker.write.mode("overwrite").parquet(control)
-        run_to_end(start, lines(), root, **kwargs)
-        return
-    spark.createDataFrame([], GPS_LINES).write.mode("overwrite").parquet(control)
-    run_to_end(start, lines(), root, **kwargs)
-    marker.write.mode("append").parquet(control)
-    run_to_end(start, lines(), root, **kwargs)
+        dropped = run_to_end(start, lines(), root, **kwargs)
+    else:
+        spark.createDataFrame([], GPS_LINES).write.mode("overwrite").parquet(control)
+        dropped = run_to_end(start, lines(), root, **kwargs)
+        marker.write.mode("append").parquet(control)
+        dropped += run_to_end(start, lines(), root, **kwargs)
+    # The count of late rows is kept beside the output for operators.
+    spark.createDataFrame([(dropped,)], "rows_dropped_as_late long").write.mode("overwrite") \
+        .parquet(f"{root}/_late_rows")
+    return dropped
 
 
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:

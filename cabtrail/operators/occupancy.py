@@ -12,29 +12,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.timekeys import HOUR_FORMAT, format_millis
-from cabtrail.operators.sequence import (CHUNK, HEAVY_ROWS, previous_value, time_chunk,
-                                         with_chunks)
+from cabtrail.operators.sequence import (CHUNK, HEAVY_ROWS, previous_value, seq_chunk,
+                                         time_chunk, with_chunks)
+
+TIME_ORDER = ("utc", "seq")
+ARRIVAL_ORDER = ("seq",)
 
 def _time_order():
     return [F.col("utc"), F.col("seq")]
 
 
 def occupancy_delta(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
+                    keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER) -> DataFrame:
     """``seq, taxi_id, utc, lat, lon, delta`` (plus ``keep``) for every point.
 
-    ``points`` must hold one row per ``seq``.
+    ``points`` must hold one row per ``seq``. ``order`` is (utc, seq) by
+    default, which is reproducible; ``ARRIVAL_ORDER`` gives what a per-taxi
+    stream in arrival order computes.
     """
-    prev = previous_value(points, ["taxi_id"], _time_order(), "passenger", "_prev_p", default=0,
-                          chunk=time_chunk("utc"), heavy_rows=heavy_rows)
+    chunk = seq_chunk("seq") if order[0] == "seq" else time_chunk(order[0])
+    prev = previous_value(points, ["taxi_id"], [F.col(c) for c in order], "passenger", "_prev_p",
+                          default=0, chunk=chunk, heavy_rows=heavy_rows)
     return prev.select("seq", "taxi_id", "utc", "lat", "lon",
                        (F.col("passenger") - F.col("_prev_p")).cast("int").alias("delta"), *keep)
 
 
 def occupancy_changes(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
-                      keep: tuple[str, ...] = ()) -> DataFrame:
+                      keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER) -> DataFrame:
     """Points where the passenger value changes (delta not 0)."""
-    return occupancy_delta(points, heavy_rows, keep).filter(F.col("delta") != 0)
+    return occupancy_delta(points, heavy_rows, keep, order).filter(F.col("delta") != 0)
 
 
 def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:

@@ -73,3 +73,14 @@ def test_segment_stream_keeps_outside_lines_in_watermark(spark, tmp_path):
     run_to_end(sj.segment_stream, lines, root)
     got = spark.read.parquet(f"{root}/segment_table").collect()
     assert [r.code for r in got] == ["20240101080000wt3m"]
+
+
+def test_arrival_order_batch_equals_stream(spark, small_dir, tmp_path):
+    from cabtrail.operators.occupancy import ARRIVAL_ORDER, occupancy_changes
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    _feed(spark, small_dir, feed, 2)
+    run_to_end(sj.occupancy_change_stream, stream_topic_files(spark, feed, max_files_per_trigger=1,
+                                                              recursive=True), root)
+    stream = spark.read.parquet(f"{root}/changes").select("seq", "taxi_id", "utc", "lat", "lon", "delta")
+    batch = occupancy_changes(catalog._closed_points(spark, small_dir), heavy_rows=5, order=ARRIVAL_ORDER)
+    assert spark_rows(stream) == spark_rows(batch)

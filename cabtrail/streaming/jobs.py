@@ -239,3 +239,54 @@ def end_marker_line(seq: int = -1) -> str:
 def read_stream_table(spark: SparkSession, spec: tb.TableSpec, path: str) -> DataFrame:
     """A table written by micro-batches, each key resolved to its greatest ``seq``."""
     return tb.read_table(spark, spec, path, resolve=True)
+
+
+STREAMS = {
+    "lines": store_lines,
+    "point_archive": point_archive_stream,
+    "segment": segment_stream,
+    "occupancy_change": occupancy_change_stream,
+    "daily_trajectory": daily_trajectory_stream,
+    "cell_minute_index": cell_minute_index_stream,
+    "point_document": point_document_stream,
+    "first_point_sample": first_point_sample_stream,
+    "watermark": watermark_progress,
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Start one streaming job and wait for it::
+
+        python -m cabtrail.streaming.jobs segment --kafka broker:9092 --topic taxi \\
+            --output /data/out --checkpoint /data/out/_checkpoint
+    """
+    import argparse
+
+    from cabtrail.session import build_session
+    from cabtrail.streaming.sources import stream_kafka_lines, stream_topic_files
+
+    parser = argparse.ArgumentParser(description="Run one streaming job over the position topic.")
+    parser.add_argument("job", choices=sorted(STREAMS))
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers of the topic")
+    source.add_argument("--folder", help="folder where stored topic files arrive")
+    parser.add_argument("--topic", default="taxi")
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
+    parser.add_argument("--trigger", default=DEFAULT_TRIGGER, help='e.g. "10 seconds"')
+    parser.add_argument("--once", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if args.kafka:
+        lines = stream_kafka_lines(spark, args.kafka, args.topic)
+    else:
+        lines = stream_topic_files(spark, args.folder, max_files_per_trigger=args.max_files_per_trigger,
+                                   recursive=True)
+    query = STREAMS[args.job](lines, args.output, args.checkpoint,
+                              trigger=None if args.once else args.trigger)
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

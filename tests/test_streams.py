@@ -84,3 +84,11 @@ def test_arrival_order_batch_equals_stream(spark, small_dir, tmp_path):
     stream = spark.read.parquet(f"{root}/changes").select("seq", "taxi_id", "utc", "lat", "lon", "delta")
     batch = occupancy_changes(catalog._closed_points(spark, small_dir), heavy_rows=5, order=ARRIVAL_ORDER)
     assert spark_rows(stream) == spark_rows(batch)
+
+
+def test_command_line_runs_a_stream(spark, small_dir, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    _feed(spark, small_dir, feed, 2)
+    sj.main(["cell_minute_index", "--folder", feed, "--output", out, "--checkpoint", f"{out}/_ck", "--once"])
+    got = sj.read_stream_table(spark, tb.CELL_MINUTE_TABLE, f"{out}/cell_minute_table")
+    assert spark_rows(got) == spark_rows(catalog.cell_minute_table(spark, small_dir))

@@ -18,8 +18,9 @@ from cabtrail.operators.sequence import (CHUNK, HEAVY_ROWS, previous_value, seq_
 TIME_ORDER = ("utc", "seq")
 ARRIVAL_ORDER = ("seq",)
 
+
 def _time_order():
-    return [F.col("utc"), F.col("seq")]
+    return [F.col(c) for c in TIME_ORDER]
 
 
 def occupancy_delta(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
@@ -54,8 +55,7 @@ def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame
     c = with_chunks(points.withColumn("_occ", occ), ["taxi_id"], time_chunk("utc"), heavy_rows)
     local = Window.partitionBy("taxi_id", CHUNK).orderBy(*_time_order())
     prev_occ = F.coalesce(F.lag("_occ").over(local), F.lit(False))
-    c = (c.withColumn("_start", (F.col("_occ") & ~prev_occ).cast("long"))
-         .withColumn("_first", F.row_number().over(local) == 1))
+    c = c.withColumn("_start", (F.col("_occ") & ~prev_occ).cast("long"))
     c = c.withColumn("_cum", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
     across = Window.partitionBy("taxi_id").orderBy(CHUNK)
     summary = (c.groupBy("taxi_id", CHUNK)

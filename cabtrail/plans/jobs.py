@@ -73,7 +73,7 @@ def _points_with_cell(parsed: DataFrame) -> DataFrame:
 
 
 def point_archive_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite",
-                      tz: str = "UTC", preview_rows: int = 0) -> DataFrame:
+                      tz: str = "UTC", preview_rows: int = 20) -> DataFrame:
     """Lines → points inside the open fence → point table keyed by (cell8, utc, taxi_id)."""
     with parsed_once(spark, input_path, tz) as parsed:
         quarantine(parsed, output, mode)
@@ -84,7 +84,7 @@ def point_archive_job(spark: SparkSession, input_path: str, output: str, mode: s
 
 
 def segment_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite",
-                tz: str = "UTC", preview_rows: int = 0) -> DataFrame:
+                tz: str = "UTC", preview_rows: int = 20) -> DataFrame:
     """Lines → open-fence points → half-hour segments per (cell, taxi) → segment table."""
     with parsed_once(spark, input_path, tz) as parsed:
         quarantine(parsed, output, mode)

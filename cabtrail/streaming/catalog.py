@@ -30,9 +30,13 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
     return stream_topic_files(spark, folder, pattern, max_files_per_trigger, recursive=recursive)
 
 
-def run_to_end(start: Callable[..., object], lines: DataFrame, root: str, **kwargs) -> int:
-    """Run a query until all available input is processed; returns the rows it dropped as late."""
-    query = start(lines, root, f"{root}/_checkpoint", trigger=None, **kwargs)
+def run_to_end(start: Callable[..., object], lines: DataFrame, root: str,
+               output_root: str | None = None, **kwargs) -> int:
+    """Run a query until all available input is processed; returns the rows it dropped as late.
+
+    The checkpoint lives under ``root``; outputs go under ``output_root`` (default ``root``).
+    """
+    query = start(lines, output_root or root, f"{root}/_checkpoint", trigger=None, **kwargs)
     query.awaitTermination()
     return dropped_as_late(query)
 
@@ -117,12 +121,16 @@ def point_document_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "occupancy_change_stream")
     run_to_end(sj.occupancy_change_stream, feed_stream(spark, data_dir), root)
+    run_to_end(sj.quarantine_stream, feed_stream(spark, data_dir), f"{root}/_quarantine_run",
+               output_root=root)
     return spark.read.parquet(f"{root}/changes").select("seq", "taxi_id", "utc", "lat", "lon", "delta")
 
 
 def segment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "segment_stream")
     run_windowed_to_end(spark, sj.segment_stream, data_dir, root)
+    run_to_end(sj.quarantine_stream, feed_stream(spark, data_dir), f"{root}/_quarantine_run",
+               output_root=root)
     return tb.read_table(spark, tb.SEGMENT_TABLE, f"{root}/segment_table")
 
 

@@ -77,7 +77,7 @@ def store_lines(lines: DataFrame, output: str, checkpoint: str,
 
 
 def point_archive_stream(lines: DataFrame, output: str, checkpoint: str,
-                         trigger: str | None = DEFAULT_TRIGGER, preview_rows: int = 0,
+                         trigger: str | None = DEFAULT_TRIGGER, preview_rows: int = 10,
                          tz: str = "UTC", fence: Fence = OPEN_FENCE) -> StreamingQuery:
     """Lines → open-fence points → point table upserted per micro-batch, plus a console preview."""
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -123,13 +123,31 @@ def cell_minute_index_stream(lines: DataFrame, output: str, checkpoint: str,
 
 def point_document_stream(lines: DataFrame, output: str, checkpoint: str,
                           trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
-    """Lines → city-fence slim points → one JSON document per point, per micro-batch folder."""
-    _, points = _points(drop_redelivered(lines), tz)
-    slim = simple_points(points.filter(CITY_FENCE.contains()))
+    """Lines → city-fence slim points → one JSON document per point, per micro-batch folder.
 
+    Redelivered messages are dropped before the sink; each micro-batch is
+    parsed once for both its rejects and its documents.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        documents(batch).write.mode("overwrite").json(batch_path(f"{output}/documents", batch_id))
-    return _start(slim, sink, checkpoint, trigger)
+        batch = batch.persist()
+        parsed, points = _points(batch, tz)
+        _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
+        slim = simple_points(points.filter(CITY_FENCE.contains()))
+        documents(slim).write.mode("overwrite").json(batch_path(f"{output}/documents", batch_id))
+        batch.unpersist()
+    return _start(drop_redelivered(lines), sink, checkpoint, trigger)
+
+
+def quarantine_stream(lines: DataFrame, output: str, checkpoint: str,
+                      trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
+    """The rejected lines of a stream, one ``batch_id=N`` folder per micro-batch.
+
+    Runs beside a stateful job whose own output holds only points; it has
+    its own checkpoint, so both resume independently.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(rejected(parse_lines(batch, tz)), f"{output}/rejects", batch_id)
+    return _start(lines.select("seq", "value"), sink, checkpoint, trigger)
 
 
 def occupancy_change_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -174,7 +192,7 @@ def _guarded(fence: Fence) -> F.Column:
 def segment_stream(lines: DataFrame, output: str, checkpoint: str,
                    trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
                    delay: str = WATERMARK_DELAY, window: str = "30 minutes",
-                   preview_rows: int = 0) -> StreamingQuery:
+                   preview_rows: int = 10) -> StreamingQuery:
     """30-minute windows per (cell, taxi), each emitted once when the watermark passes its end."""
     pts = _watermarked_points(lines, tz, delay).filter(_guarded(OPEN_FENCE))
     point = F.struct(*[F.col(f.name) for f in SEGMENT_POINT.fields])
@@ -251,8 +269,12 @@ STREAMS = {
     "point_document": point_document_stream,
     "first_point_sample": first_point_sample_stream,
     "watermark": watermark_progress,
+    "quarantine": quarantine_stream,
 }
 
+# Stateful jobs whose output holds only points; their rejects come from a companion query.
+WITH_QUARANTINE = {"segment", "occupancy_change"}
+
 
 def main(argv: list[str] | None = None) -> None:
     """Start one streaming job and wait for it::
@@ -283,9 +305,13 @@ def main(argv: list[str] | None = None) -> None:
     else:
         lines = stream_topic_files(spark, args.folder, max_files_per_trigger=args.max_files_per_trigger,
                                    recursive=True)
-    query = STREAMS[args.job](lines, args.output, args.checkpoint,
-                              trigger=None if args.once else args.trigger)
-    query.awaitTermination()
+    trigger = None if args.once else args.trigger
+    queries = [STREAMS[args.job](lines, args.output, args.checkpoint, trigger=trigger)]
+    if args.job in WITH_QUARANTINE:
+        queries.append(quarantine_stream(lines, args.output, f"{args.checkpoint}/_quarantine",
+                                         trigger=trigger))
+    for query in queries:
+        query.awaitTermination()
 
 
 if __name__ == "__main__":

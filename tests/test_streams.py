@@ -92,3 +92,17 @@ def test_command_line_runs_a_stream(spark, small_dir, tmp_path):
     sj.main(["cell_minute_index", "--folder", feed, "--output", out, "--checkpoint", f"{out}/_ck", "--once"])
     got = sj.read_stream_table(spark, tb.CELL_MINUTE_TABLE, f"{out}/cell_minute_table")
     assert spark_rows(got) == spark_rows(catalog.cell_minute_table(spark, small_dir))
+
+
+def test_streams_quarantine_bad_lines(spark, small_dir):
+    import glob
+    import os
+
+    from cabtrail.session import shared_dir
+    from cabtrail.streaming import catalog as sq
+    expected = spark_rows(catalog.ingest_rejects_query(spark, small_dir))
+    for name in ("segment_stream", "occupancy_change_stream", "point_document_stream"):
+        getattr(sq, name)(spark, small_dir)
+        roots = sorted(glob.glob(f"{shared_dir(spark)}/{name}-*"), key=os.path.getmtime)
+        got = spark.read.parquet(f"{roots[-1]}/rejects").select("seq", "value", "reject_reason").dropDuplicates(["seq"])
+        assert spark_rows(got) == expected, name

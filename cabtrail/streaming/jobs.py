@@ -70,10 +70,15 @@ def drop_redelivered(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 def store_lines(lines: DataFrame, output: str, checkpoint: str,
                 trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
-    """The raw messages, one folder per micro-batch; readers keep one row per ``seq``."""
+    """The raw messages, one folder per micro-batch.
+
+    Redelivered messages are dropped by ``seq`` in the stream (within the
+    broker-time delay); readers also keep one row per ``seq``, which covers
+    a copy that arrives later than that.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select("seq", "value").dropDuplicates(["seq"]), f"{output}/lines", batch_id)
-    return _start(lines, sink, checkpoint, trigger)
+        _write_batch(batch.dropDuplicates(["seq"]), f"{output}/lines", batch_id)
+    return _start(drop_redelivered(lines), sink, checkpoint, trigger)
 
 
 def point_archive_stream(lines: DataFrame, output: str, checkpoint: str,

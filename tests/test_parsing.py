@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from cabtrail.operators.ingest import ingest_points, line_quality_report, parse_lines, with_event_time
 from cabtrail.operators.legacy import legacy_parse
 
@@ -72,3 +74,18 @@ def test_legacy_parse_half_fills(spark):
     assert got[2].utc == 1709280000000 and got[2].cell_id == "wt3m"
     assert got[3].utc == 1704096000000
     assert got[4].error == "invalid_record"
+
+
+def test_legacy_agrees_on_clean_lines(spark, odd_dir):
+    from cabtrail.operators.ingest import ingest_points_with_cell
+    from cabtrail.sources.lines import read_lines
+    lines = read_lines(spark, f"{odd_dir}/gps_lines.parquet")
+    legacy = legacy_parse(lines)
+    assert legacy.count() == lines.count()
+    strict = ingest_points_with_cell(lines)
+    # Passenger tokens with spaces are accepted by the strict parser only; leave them out.
+    raw = lines.select("seq", F.col("value").alias("_raw"))
+    clean = strict.join(raw, "seq").filter(~F.col("_raw").rlike(",[ \t]+[0-9]+,[^,]*,*$")).drop("_raw")
+    cols = ["seq", "taxi_id", "time", "lon", "lat", "direction", "speed", "passenger", "utc", "cell_id"]
+    diff = clean.select(*cols).exceptAll(legacy.select(*cols))
+    assert diff.count() == 0

@@ -21,8 +21,8 @@ TOPICS = {
     "contact": r"[A-Za-z0-9._-]@[A-Za-z0-9-]+\.[A-Za-z]|\+\d{1,3} ?\(",
     "figures": r"[0-9]{3}",
 }
-#: Marginals count as met at this relative error, or after so many turns.
-TOLERANCE, TURNS = 1e-3, 30
+#: Fitting ends at this relative error, when a turn changes the error by less, or after so many turns.
+TOLERANCE, TURNS = 1e-3, 20
 #: Factors are trimmed at this multiple of the mean, as survey weights are: otherwise one rare
 #: and much wanted combination would shrink the whole sample.
 MOST_WANTED = 2.0
@@ -59,6 +59,7 @@ def raked_factors(cells: DataFrame, source_targets: DataFrame, languages: dict[s
     sources = source_targets.select("source", (F.col("target") / total).alias("share"))
     wide = cells.join(sources, "source")
     by_lang, by_topic = dict.fromkeys(languages, 1.0), dict.fromkeys(topics, 1.0)
+    before = float("inf")
     for _ in range(TURNS):
         weight = F.col("tokens") * _factor("lang", by_lang) * _factor("topic", by_topic)
         fitted = wide.withColumn("w", weight).join(wide.groupBy("source").agg(F.sum(weight).alias("of_source")), "source")
@@ -75,8 +76,9 @@ def raked_factors(cells: DataFrame, source_targets: DataFrame, languages: dict[s
                 if sums[name]:
                     error = max(error, abs(sums[name] / share - 1))
                     factors[name] *= share / sums[name]
-        if error < TOLERANCE:
+        if error < TOLERANCE or abs(before - error) < TOLERANCE:
             break
+        before = error
     weight = F.col("tokens") * _factor("lang", by_lang) * _factor("topic", by_topic)
     of_source = wide.groupBy("source").agg(F.sum(weight).alias("of_source"))
     return wide.join(of_source, "source").withColumn("factor", F.col("share") * weight / F.col("of_source") / F.col("tokens"))

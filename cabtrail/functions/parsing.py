@@ -25,7 +25,7 @@ REASONS = ("field_count", "bad_time", "bad_number", "bad_coordinate")
 
 def tokens(value: Column) -> Column:
     """Tokens of a line after all trailing commas are removed."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def parse_double(tok: Column) -> Column:

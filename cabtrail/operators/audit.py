@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from cabtrail.functions.timekeys import HALF_HOUR_MS, HOUR_FORMAT, format_millis, segment_code
 from cabtrail.operators.fences import OPEN_FENCE, Fence
 from cabtrail.operators.ingest import ingest_points_with_cell
-from cabtrail.operators.sequence import HEAVY_ROWS, max_before, seq_chunk
+from cabtrail.operators.sequence import CHUNK_SEQS, max_before, seq_chunk
 
 SEGMENT_PROBLEMS = ("outside_window", "other_cell", "other_taxi", "out_of_order", "repeat")
 
 
-def arrival_disorder_report(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def arrival_disorder_report(points: DataFrame, seq_unit: int = CHUNK_SEQS) -> DataFrame:
     """Per taxi: points, points behind the latest earlier time (in seq order), and the worst lag.
 
     ``points`` must hold one row per ``seq``.
     """
     scanned = max_before(points.select("taxi_id", "seq", "utc"), ["taxi_id"], [F.col("seq")],
-                         "utc", "_prev_max", chunk=seq_chunk("seq"), heavy_rows=heavy_rows)
+                         "utc", "_prev_max", chunk=seq_chunk("seq", seq_unit))
     late = F.col("utc") < F.col("_prev_max")
     lag = F.when(late, F.col("_prev_max") - F.col("utc"))
     return (scanned.groupBy("taxi_id")
@@ -29,7 +29,7 @@ def arrival_disorder_report(points: DataFrame, heavy_rows: int = HEAVY_ROWS) ->
 
 
 def late_point_audit(points: DataFrame, fence: Fence = OPEN_FENCE, delay_ms: int = 120_000,
-                     window_ms: int = HALF_HOUR_MS, seq_unit: int = 1_000_000) -> DataFrame:
+                     window_ms: int = HALF_HOUR_MS, seq_unit: int = CHUNK_SEQS) -> DataFrame:
     """Fenced points a windowed stream would drop: window end at or before the watermark.
 
     The watermark of a line is the greatest ``utc`` among parsed lines that

@@ -29,7 +29,9 @@ _JAVA_WS = r"[\x00-\x20]"
 JAVA_DOUBLE = (rf"^{_JAVA_WS}*[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
                rf"{_JAVA_WS}*$")
 JAVA_INT = r"^[+-]?[0-9]+$"
-LENIENT_TIME = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+# Greatest month, day, hour, minute and second that are read: each spans about 10,000 years.
+MOST = (120_000, 3_650_000, 90_000_000, 5_000_000_000, 300_000_000_000)
+LENIENT_TIME = r"^[ \t]*([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 
 
 def _java_double(tok: Column) -> Column:
@@ -42,13 +44,14 @@ def _java_int(tok: Column) -> Column:
 
 
 def lenient_millis(text: Column, tz: str = "UTC") -> Column:
-    """Epoch milliseconds of ``y-M-d H:m:s`` with calendar roll-over; 0 when unreadable."""
+    """Epoch milliseconds of ``y-M-d H:m:s`` with calendar roll-over; 0 when unreadable or out of range."""
     part = [F.regexp_extract(text, LENIENT_TIME, i).try_cast("long") for i in range(1, 7)]
     y, mo, d, h, mi, s = part
-    ok = text.rlike(LENIENT_TIME) & (y >= 1) & (y <= 9999) & F.greatest(mo, d, h, mi, s).isNotNull()
+    ok = text.rlike(LENIENT_TIME) & (y >= 1) & (y <= 9999) & F.forall(F.array(*[x <= most for x, most in zip(part[1:], MOST)]), lambda fits: F.coalesce(fits, F.lit(False)))
     first = F.make_date(F.when(ok, y).otherwise(F.lit(1970)).cast("int"), F.lit(1), F.lit(1))
     date = F.date_add(F.add_months(first, F.when(ok, mo - 1).otherwise(F.lit(0)).cast("int")),
                       F.when(ok, d - 1).otherwise(F.lit(0)).cast("int"))
+    h, mi, s = (F.when(ok, x).otherwise(F.lit(0)) for x in (h, mi, s))
     secs = F.unix_date(date).cast("long") * 86400 + h * 3600 + mi * 60 + s
     millis = secs * 1000
     if tz not in ("UTC", "Z", "+00:00"):

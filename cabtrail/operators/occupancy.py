@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.timekeys import HOUR_FORMAT, format_millis
-from cabtrail.operators.sequence import (CHUNK, HEAVY_ROWS, previous_value, seq_chunk,
-                                         time_chunk, with_chunks)
+from cabtrail.operators.sequence import (CHUNK, CHUNK_SEQS, previous_value, seq_chunk,
+                                         time_chunk)
 
 TIME_ORDER = ("utc", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -23,36 +23,38 @@ def _time_order():
     return [F.col(c) for c in TIME_ORDER]
 
 
-def occupancy_delta(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
-                    keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER) -> DataFrame:
+def occupancy_delta(points: DataFrame,
+                    keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER,
+                    seq_unit: int = CHUNK_SEQS) -> DataFrame:
     """``seq, taxi_id, utc, lat, lon, delta`` (plus ``keep``) for every point.
 
     ``points`` must hold one row per ``seq``. ``order`` is (utc, seq) by
     default, which is reproducible; ``ARRIVAL_ORDER`` gives what a per-taxi
     stream in arrival order computes.
     """
-    chunk = seq_chunk("seq") if order[0] == "seq" else time_chunk(order[0])
+    chunk = seq_chunk("seq", seq_unit) if order[0] == "seq" else time_chunk(order[0])
     prev = previous_value(points, ["taxi_id"], [F.col(c) for c in order], "passenger", "_prev_p",
-                          default=0, chunk=chunk, heavy_rows=heavy_rows)
+                          default=0, chunk=chunk)
     return prev.select("seq", "taxi_id", "utc", "lat", "lon",
                        (F.col("passenger") - F.col("_prev_p")).cast("int").alias("delta"), *keep)
 
 
-def occupancy_changes(points: DataFrame, heavy_rows: int = HEAVY_ROWS,
-                      keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER) -> DataFrame:
+def occupancy_changes(points: DataFrame,
+                      keep: tuple[str, ...] = (), order: tuple[str, ...] = TIME_ORDER,
+                      seq_unit: int = CHUNK_SEQS) -> DataFrame:
     """Points where the passenger value changes (delta not 0)."""
-    return occupancy_delta(points, heavy_rows, keep, order).filter(F.col("delta") != 0)
+    return occupancy_delta(points, keep, order, seq_unit).filter(F.col("delta") != 0)
 
 
-def occupied_trips(points: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def occupied_trips(points: DataFrame) -> DataFrame:
     """Maximal runs of consecutive points with ``passenger > 0``, one row per run.
 
-    Runs are numbered by a running count of run starts. For a heavy taxi
-    the count runs per time chunk, and a per-chunk summary (last point
+    Runs are numbered by a running count of run starts. The
+    count runs per time chunk, and a per-chunk summary (last point
     occupied? starts counted?) carries it across chunk boundaries.
     """
     occ = (F.col("passenger") > 0)
-    c = with_chunks(points.withColumn("_occ", occ), ["taxi_id"], time_chunk("utc"), heavy_rows)
+    c = points.withColumn("_occ", occ).withColumn(CHUNK, time_chunk("utc"))
     local = Window.partitionBy("taxi_id", CHUNK).orderBy(*_time_order())
     prev_occ = F.coalesce(F.lag("_occ").over(local), F.lit(False))
     c = c.withColumn("_start", (F.col("_occ") & ~prev_occ).cast("long"))

@@ -35,12 +35,15 @@ def first_per_key(df: DataFrame, key: Sequence[str] = ("row_key",)) -> DataFrame
 
 def first_per_window(points: DataFrame, key: Sequence[str] = ("cell_id", "taxi_id"),
                      window_ms: int = MINUTE_MS) -> DataFrame:
-    """Earliest point per key and epoch-aligned window, re-keyed by cell and window start."""
+    """Earliest point per key and epoch-aligned window, re-keyed by cell and window start.
+
+    Cell and taxi are the point's own where ``key`` leaves them out.
+    """
     w = window_start("utc", window_ms).alias("_w")
-    best = F.min_by(F.struct("seq", "lon", "lat", "utc"), F.struct("utc", "seq")).alias("_b")
+    best = F.min_by(F.struct("seq", "lon", "lat", "utc", "cell_id", "taxi_id"), F.struct("utc", "seq")).alias("_b")
     agg = points.groupBy(*key, w).agg(best)
     return agg.select(
-        F.concat(F.col("cell_id"), format_millis("_w", MINUTE_FORMAT)).alias("row_key"),
-        "taxi_id", F.col("_b.seq").alias("seq"),
-        F.concat(format_millis("_b.utc", DAY_FORMAT), F.lit("-"), F.col("taxi_id")).alias("traj_id"),
+        F.concat(F.col("_b.cell_id"), format_millis("_w", MINUTE_FORMAT)).alias("row_key"),
+        F.col("_b.taxi_id").alias("taxi_id"), F.col("_b.seq").alias("seq"),
+        F.concat(format_millis("_b.utc", DAY_FORMAT), F.lit("-"), F.col("_b.taxi_id")).alias("traj_id"),
         F.col("_b.lon").alias("lon"), F.col("_b.lat").alias("lat"), F.col("_b.utc").alias("utc"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrail.functions.timekeys import HALF_HOUR_MS, segment_code
-from cabtrail.operators.sequence import HEAVY_ROWS, position, time_chunk
+from cabtrail.operators.sequence import position, time_chunk
 from cabtrail.schemas import SEGMENT_POINT
 
 SEGMENT_KEY = ["code", "taxi_id"]
@@ -23,8 +23,7 @@ def with_code(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:
     return points.withColumn("code", segment_code(F.col("utc"), F.col("cell_id"), window_ms))
 
 
-def segment_points(points: DataFrame, window_ms: int = HALF_HOUR_MS,
-                   heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def segment_points(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:
     """One row per point with its 1-based position ``pos`` in its segment.
 
     ``points`` must hold one row per ``seq``. The position is a running
@@ -32,7 +31,7 @@ def segment_points(points: DataFrame, window_ms: int = HALF_HOUR_MS,
     """
     coded = with_code(points, window_ms)
     ranked = position(coded, SEGMENT_KEY, [F.col("utc"), F.col("seq")], "pos",
-                      chunk=time_chunk("utc"), heavy_rows=heavy_rows)
+                      chunk=time_chunk("utc"))
     return ranked.select("code", "taxi_id", "pos", "seq", "utc", "lon", "lat", "speed", "passenger")
 
 

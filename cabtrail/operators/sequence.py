@@ -3,17 +3,12 @@ that stay balanced when one key holds a large share of all rows.
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task;
 the feed's factory-default taxi id alone holds about a tenth of all lines.
-Here, keys with more than ``heavy_rows`` rows are cut into chunks that are
-contiguous in scan order (``floor(order / unit)``). The window runs per
-(key, chunk); a small per-chunk summary, aggregated map-side, carries the
-state of earlier chunks (last value, maximum, count, sum) across the
-chunk boundary and is joined back on (key, chunk). Ordinary keys form
-one chunk, so for them the result is the plain window. The chunking only
+Here every key is cut into chunks that are contiguous in scan order
+(``floor(order / unit)``), by one rule for all keys and sizes. The window
+runs per (key, chunk); a small per-chunk summary, aggregated map-side,
+carries the state of earlier chunks (last value, maximum, count, sum)
+across the chunk boundary and is joined back on (key, chunk). Chunking
 changes balance, never results.
-
-The list of heavy keys is found with a partial aggregate and bounded by
-``max_heavy_keys`` before it is broadcast; keys beyond that bound are
-simply scanned whole.
 """
 
 from __future__ import annotations
@@ -23,42 +18,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HEAVY_ROWS = 1_000_000
-MAX_HEAVY_KEYS = 10_000
+#: A minute of event time: a key with a tenth of a day's rows has 1/14,400 of them in a chunk.
+CHUNK_MS = 60_000
+#: Arrival numbers of one chunk.
+CHUNK_SEQS = 1_000_000
 CHUNK = "_chunk"
 
 
-def with_chunks(df: DataFrame, keys: Sequence[str], chunk: Column,
-                heavy_rows: int = HEAVY_ROWS, max_heavy_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
-    """Adds ``_chunk``: ``chunk`` for rows of heavy keys, 0 otherwise.
-
-    Without keys the whole input is one sequence and is always chunked.
-    """
-    if not keys:
-        return df.withColumn(CHUNK, chunk.cast("long"))
-    df = materialize(df)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = (counts.filter(F.col("_n") > heavy_rows)
-             .orderBy(F.desc("_n")).limit(max_heavy_keys)
-             .select(*keys, F.lit(True).alias("_heavy")))
-    return (df.join(F.broadcast(heavy), on=list(keys), how="left")
-            .withColumn(CHUNK, F.when(F.col("_heavy"), chunk).otherwise(F.lit(0)).cast("long"))
-            .drop("_heavy"))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    The key counts and the scan both read the input; without this the
-    optimizer prunes them to different column sets and the upstream parse
-    runs twice. The checkpoint also cuts the lineage, so a lost executor
-    re-reads it instead of recomputing the parse.
-    """
-    from cabtrail.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _windows(keys: Sequence[str], order: Sequence[Column]):
     local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(CHUNK) if keys else Window.orderBy(CHUNK)
@@ -70,14 +36,13 @@ def _attach(chunked: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Data
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-                   out: str, default=None, chunk: Column | None = None,
-                   heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+                   out: str, default=None, chunk: Column | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same key in ``order``.
 
     The first row of a key gets ``default``.
     """
     chunk = chunk if chunk is not None else F.lit(0)
-    c = with_chunks(df, keys, chunk, heavy_rows)
+    c = df.withColumn(CHUNK, chunk.cast("long"))
     local, across = _windows(keys, order)
     c = (c.withColumn("_prev", F.lag(value).over(local))
          .withColumn("_first", F.row_number().over(local) == 1))
@@ -91,10 +56,10 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
-               out: str, chunk: Column | None = None, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+               out: str, chunk: Column | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` among earlier rows of the key (null for the first)."""
     chunk = chunk if chunk is not None else F.lit(0)
-    c = with_chunks(df, keys, chunk, heavy_rows)
+    c = df.withColumn(CHUNK, chunk.cast("long"))
     local, across = _windows(keys, order)
     c = c.withColumn("_local", F.max(value).over(local.rowsBetween(Window.unboundedPreceding, -1)))
     summary = (c.groupBy(*keys, CHUNK).agg(F.max(value).alias("_m"))
@@ -105,13 +70,13 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valu
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
-                out: str, chunk: Column | None = None, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+                out: str, chunk: Column | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over this and all earlier rows of the key.
 
     With ``value`` = 1 it is the 1-based position of the row.
     """
     chunk = chunk if chunk is not None else F.lit(0)
-    c = with_chunks(df.withColumn("_v", value), keys, chunk, heavy_rows)
+    c = df.withColumn("_v", value).withColumn(CHUNK, chunk.cast("long"))
     local, across = _windows(keys, order)
     c = c.withColumn("_local", F.sum("_v").over(local.rowsBetween(Window.unboundedPreceding, 0)))
     summary = (c.groupBy(*keys, CHUNK).agg(F.sum("_v").alias("_s"))
@@ -123,17 +88,17 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column], val
 
 
 def position(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "pos",
-             chunk: Column | None = None, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+             chunk: Column | None = None) -> DataFrame:
     """Adds ``out``: 1-based position of each row within its key in ``order``."""
-    res = running_sum(df, keys, order, F.lit(1), out, chunk, heavy_rows)
+    res = running_sum(df, keys, order, F.lit(1), out, chunk)
     return res.withColumn(out, F.col(out).cast("int"))
 
 
-def time_chunk(utc: str = "utc", unit_ms: int = 1000) -> Column:
-    """Chunks of a heavy key by event time (1 s by default)."""
+def time_chunk(utc: str = "utc", unit_ms: int = CHUNK_MS) -> Column:
+    """Chunks by event time."""
     return F.floor(F.col(utc) / F.lit(unit_ms))
 
 
-def seq_chunk(seq: str = "seq", unit: int = 10_000_000) -> Column:
-    """Chunks of a heavy key by arrival number."""
+def seq_chunk(seq: str = "seq", unit: int = CHUNK_SEQS) -> Column:
+    """Chunks by arrival number."""
     return F.floor(F.col(seq) / F.lit(unit))

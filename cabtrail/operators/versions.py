@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.timekeys import DAY_FORMAT, format_millis
-from cabtrail.operators.sequence import HEAVY_ROWS, previous_value, time_chunk
+from cabtrail.operators.sequence import previous_value, time_chunk
 
 POINT_KEY = ["taxi_id", "utc"]
 SEGMENT_KEY = ["code", "taxi_id"]
@@ -50,11 +50,11 @@ def compact_segments(archive: DataFrame) -> DataFrame:
                          "batch_id", "written_at")
 
 
-def archive_occupancy_changes(latest: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def archive_occupancy_changes(latest: DataFrame) -> DataFrame:
     """Passenger changes per taxi in utc order over resolved versions with utc not 0."""
     pts = latest.filter(F.col("utc") != 0).select("taxi_id", "utc", "lat", "lon", "passenger")
     prev = previous_value(pts, ["taxi_id"], [F.col("utc")], "passenger", "_prev_p", default=0,
-                          chunk=time_chunk("utc"), heavy_rows=heavy_rows)
+                          chunk=time_chunk("utc"))
     return (prev.select("taxi_id", "utc", "lat", "lon",
                         (F.col("passenger") - F.col("_prev_p")).cast("int").alias("delta"))
             .filter(F.col("delta") != 0))

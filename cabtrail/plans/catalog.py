@@ -107,11 +107,11 @@ def with_event_time_query(spark, data_dir):
     return with_event_time(read_lines(spark, lines_path(data_dir)))
 
 
-def with_time_buckets(spark, data_dir):
+def with_time_buckets(spark, data_dir, tz="UTC"):
     pts = drop_redelivered(ingest_points(_raw_lines(spark, data_dir)))
-    return pts.select("seq", "utc", time_label("utc", SECOND_FORMAT).alias("second_label"),
-                      time_label("utc", MINUTE_FORMAT).alias("minute_label"),
-                      time_label("utc", DAY_FORMAT).alias("day_label"))
+    return pts.select("seq", "utc", time_label("utc", SECOND_FORMAT, tz).alias("second_label"),
+                      time_label("utc", MINUTE_FORMAT, tz).alias("minute_label"),
+                      time_label("utc", DAY_FORMAT, tz).alias("day_label"))
 
 
 def with_geohash_query(spark, data_dir):

@@ -89,9 +89,10 @@ def segment_job(spark: SparkSession, input_path: str, output: str, mode: str = "
     with parsed_once(spark, input_path, tz) as parsed:
         quarantine(parsed, output, mode)
         rows = segment_rows(geofence_open(_points_with_cell(parsed)))
-        preview(rows, preview_rows)
         tb.write_table(rows, tb.SEGMENT_TABLE, f"{output}/segment_table", mode)
-        return tb.read_table(spark, tb.SEGMENT_TABLE, f"{output}/segment_table")
+        stored = tb.read_table(spark, tb.SEGMENT_TABLE, f"{output}/segment_table", resolve=(mode == "append"))
+        preview(stored, preview_rows)
+        return stored
 
 
 def occupancy_change_job(spark: SparkSession, input_path: str, output: str,
@@ -102,7 +103,7 @@ def occupancy_change_job(spark: SparkSession, input_path: str, output: str,
         points = drop_redelivered(geofence_closed(_points_with_cell(parsed)))
         changes = occupancy_changes(points)
         changes.select(*CHANGE_COLUMNS).write.mode(mode).parquet(f"{output}/changes")
-        stored = spark.read.parquet(f"{output}/changes")
+        stored = drop_redelivered(spark.read.parquet(f"{output}/changes"))
         write_documents(documents(stored), f"{output}/documents", mode)
         return stored.select(*CHANGE_COLUMNS)
 
@@ -114,7 +115,7 @@ def daily_trajectory_job(spark: SparkSession, input_path: str, output: str,
         quarantine(parsed, output, mode)
         rows = tb.daily_trajectory_rows(geofence_closed(_points_with_cell(parsed)))
         tb.write_table(rows, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", mode)
-        return tb.read_table(spark, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table")
+        return tb.read_table(spark, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", resolve=(mode == "append"))
 
 
 def cell_minute_index_job(spark: SparkSession, input_path: str, output: str,
@@ -124,7 +125,7 @@ def cell_minute_index_job(spark: SparkSession, input_path: str, output: str,
         quarantine(parsed, output, mode)
         slim = simple_points(geofence_closed(_points_with_cell(parsed)), keep=("taxi_id",))
         tb.write_table(tb.cell_minute_rows(slim), tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", mode)
-        return tb.read_table(spark, tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table")
+        return tb.read_table(spark, tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", resolve=(mode == "append"))
 
 
 def point_document_job(spark: SparkSession, input_path: str, output: str,
@@ -145,7 +146,8 @@ def first_point_sample_job(spark: SparkSession, input_path: str, output: str,
         sample = first_per_window(geofence_closed(_points_with_cell(parsed)))
         tb.write_table(tb.first_point_sample_rows(sample), tb.FIRST_POINT_SAMPLE,
                        f"{output}/first_point_sample", mode)
-        return tb.read_table(spark, tb.FIRST_POINT_SAMPLE, f"{output}/first_point_sample").drop("day")
+        return tb.read_table(spark, tb.FIRST_POINT_SAMPLE, f"{output}/first_point_sample",
+                             resolve=(mode == "append")).drop("day")
 
 
 def line_validation_job(spark: SparkSession, input_path: str, output: str,

@@ -132,9 +132,10 @@ def read_table(spark: SparkSession, spec: TableSpec, path: str, resolve: bool =
     """Read a stored table with its fixed schema.
 
     With ``resolve`` the key is resolved to the greatest ``seq`` first, as
-    needed after appends or per-batch stream writes.
+    needed after appends or per-batch stream writes. Rows without a ``seq``,
+    which hold a whole group, resolve to the latest written file.
     """
-    df = spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
-    if resolve:
-        df = latest_by_seq(df, list(spec.key)).select(*spec.columns)
-    return df
+    df = spark.read.schema(spec.schema).parquet(path)
+    if resolve and "seq" not in spec.columns:
+        df = df.select(*spec.columns, F.struct("_metadata.file_modification_time", "_metadata.file_name").alias("seq"))
+    return latest_by_seq(df, list(spec.key)).select(*spec.columns) if resolve else df.select(*spec.columns)

@@ -31,14 +31,13 @@ def read_lines(spark: SparkSession, path: str, dedupe: bool = True) -> DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than there are.
+    """Spread a scan over all cores when it is a single split.
 
-    A stored feed written as one large row group scans as one task, and
-    parsing is CPU-bound; a round-robin repartition then lets every core
-    parse. A large feed scans as many splits already and is left alone.
+    Parsing is CPU-bound, and a feed written as one row group scans as one
+    task. One split is at most ``spark.sql.files.maxPartitionBytes``, so no
+    more than that is ever shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def drop_redelivered(df: DataFrame) -> DataFrame:
@@ -58,7 +57,13 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
 
 
 def kafka_to_lines(raw: DataFrame) -> DataFrame:
-    """Kafka records to ``seq, value, broker_time``; ``seq`` packs partition (high bits) and offset."""
+    """Kafka records to ``seq, value, broker_time``, where a larger ``seq`` arrived later.
+
+    ``seq`` holds the broker's milliseconds, then the partition (10 bits), then the low 12
+    bits of the offset. It is the same for every read of a message, and differs between
+    messages unless one partition takes in over 4,096 within a millisecond.
+    """
     return raw.select(
-        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("seq"),
+        (F.shiftleft(F.unix_millis("timestamp"), 22) + F.shiftleft(F.col("partition").cast("long"), 12)
+         + F.col("offset").cast("long").bitwiseAND(F.lit(4095))).alias("seq"),
         F.col("value").cast("string").alias("value"), F.col("timestamp").alias("broker_time"))

@@ -27,6 +27,9 @@ FEED_FILE = "gps_lines.parquet"
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
                 max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+    """The stored feed as a stream. A feed named without a wildcard may be a file or a folder of part files."""
+    if "*" not in pattern:
+        folder, pattern, recursive = f"{folder}/{pattern}", "*.parquet", True
     return stream_topic_files(spark, folder, pattern, max_files_per_trigger, recursive=recursive)
 
 

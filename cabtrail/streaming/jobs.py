@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cabtrail.functions.timekeys import (DAY_FORMAT, HALF_HOUR_MS, MINUTE_FORMAT, format_millis,
-                                         segment_code)
+from cabtrail.functions.timekeys import DAY_FORMAT, MINUTE_FORMAT, format_millis, segment_code
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
 from cabtrail.operators.sampling import simple_points
@@ -30,7 +29,6 @@ from cabtrail.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, passenger_chan
 
 DEFAULT_TRIGGER = "10 seconds"
 WATERMARK_DELAY = "120 seconds"
-DEDUP_DELAY = "1 hour"
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -58,27 +56,25 @@ def _points(lines: DataFrame, tz: str) -> tuple[DataFrame, DataFrame]:
     return parsed, with_cell(accepted(parsed)).select(*POINT_WITH_CELL_COLUMNS)
 
 
-def drop_redelivered(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drops a message delivered again (same ``seq``) within ``delay`` of broker time.
+def drop_redelivered(lines: DataFrame) -> DataFrame:
+    """Drops a message delivered again (same ``seq``), however late either copy comes.
 
-    Copies carry the same broker time, so the state holds only the seqs of
-    the last ``delay`` of the feed.
+    The state keeps every ``seq``, a few bytes each in the state store on disk. A time limit
+    would bound it, but would also drop first copies that arrive behind the limit.
     """
-    return (lines.withWatermark("broker_time", delay)
-            .dropDuplicatesWithinWatermark(["seq"]).select("seq", "value"))
+    return lines.select("seq", "value").dropDuplicates(["seq"])
 
 
 def store_lines(lines: DataFrame, output: str, checkpoint: str,
                 trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
     """The raw messages, one folder per micro-batch.
 
-    Redelivered messages are dropped by ``seq`` in the stream (within the
-    broker-time delay); readers also keep one row per ``seq``, which covers
-    a copy that arrives later than that.
+    A copy within the micro-batch is dropped here; readers keep one row per ``seq``, which
+    covers copies in other micro-batches, so the stream needs no state.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.dropDuplicates(["seq"]), f"{output}/lines", batch_id)
-    return _start(drop_redelivered(lines), sink, checkpoint, trigger)
+    return _start(lines.select("seq", "value"), sink, checkpoint, trigger)
 
 
 def point_archive_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -205,7 +201,7 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
            .agg(F.array_sort(F.collect_set(F.struct(F.col("utc").alias("_u"), F.col("seq").alias("_s"),
                                                     point.alias("_p")))).alias("_pts")))
     rows = agg.select(
-        segment_code(F.unix_millis(F.col("w.start")), F.col("cell_id"), HALF_HOUR_MS).alias("code"),
+        segment_code(F.unix_millis(F.col("w.start")), F.col("cell_id"), 1000).alias("code"),
         "taxi_id", F.transform("_pts", lambda x: x["_p"]).alias("points"))
     rows = rows.select(F.substring("code", 1, 8).alias("day"), "code", "taxi_id",
                        F.size("points").alias("n_points"), "points")

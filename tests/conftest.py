@@ -11,9 +11,7 @@ def spark():
     session = build_session("local[4]", app_name="cabtrail-tests", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cabtrail-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cabtrail-test-"))
     yield session
     session.stop()
 

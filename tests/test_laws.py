@@ -35,7 +35,7 @@ def test_archive_changes_follow_the_chosen_rows(spark, odd_dir, tmp_path):
         (passenger - coalesce(lag(passenger) OVER (PARTITION BY taxi_id ORDER BY utc), 0))::INTEGER AS delta
         FROM latest WHERE utc <> 0) SELECT * FROM d WHERE delta <> 0""").fetchall()
     from cabtrail.operators.versions import archive_occupancy_changes
-    got = archive_occupancy_changes(spark.read.parquet(str(tmp_path / "latest")), heavy_rows=3).collect()
+    got = archive_occupancy_changes(spark.read.parquet(str(tmp_path / "latest"))).collect()
     assert sorted(tuple(norm(x) for x in r) for r in got) == sorted(tuple(norm(x) for x in r) for r in expected)
 
 

@@ -1,4 +1,4 @@
-"""Generated feeds: the chunked scans equal a plain-Python brute force for any chunking."""
+"""Generated feeds: the chunked scans equal a plain-Python brute force over many chunks."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -29,9 +29,9 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 @SETTINGS
-@given(st.lists(POINT, min_size=1, max_size=60), st.integers(0, 6))
-def test_deltas(spark, rows, heavy):
-    got = {r.seq: r.delta for r in occupancy.occupancy_delta(_frame(spark, rows), heavy_rows=heavy).collect()}
+@given(st.lists(POINT, min_size=1, max_size=60))
+def test_deltas(spark, rows):
+    got = {r.seq: r.delta for r in occupancy.occupancy_delta(_frame(spark, rows)).collect()}
     expect = {}
     for pts in _by_taxi(rows, key=lambda x: (x[1][1], x[0])).values():
         prev = 0
@@ -42,10 +42,10 @@ def test_deltas(spark, rows, heavy):
 
 
 @SETTINGS
-@given(st.lists(POINT, min_size=1, max_size=60), st.integers(0, 6))
-def test_trips(spark, rows, heavy):
+@given(st.lists(POINT, min_size=1, max_size=60))
+def test_trips(spark, rows):
     got = sorted((r.taxi_id, r.start_seq, r.n_points)
-                 for r in occupancy.occupied_trips(_frame(spark, rows), heavy_rows=heavy).collect())
+                 for r in occupancy.occupied_trips(_frame(spark, rows)).collect())
     expect = []
     for taxi, pts in _by_taxi(rows, key=lambda x: (x[1][1], x[0])).items():
         run = None
@@ -61,9 +61,9 @@ def test_trips(spark, rows, heavy):
 
 
 @SETTINGS
-@given(st.lists(POINT, min_size=1, max_size=60), st.integers(0, 6))
-def test_positions(spark, rows, heavy):
-    got = {r.seq: (r.code, r.pos) for r in segment_points(_frame(spark, rows), heavy_rows=heavy).collect()}
+@given(st.lists(POINT, min_size=1, max_size=60))
+def test_positions(spark, rows):
+    got = {r.seq: (r.code, r.pos) for r in segment_points(_frame(spark, rows)).collect()}
     groups = {}
     for seq, (taxi, sec, _, cell) in enumerate(rows):
         groups.setdefault((sec // 1800, cell, taxi), []).append((sec, seq))
@@ -73,11 +73,11 @@ def test_positions(spark, rows, heavy):
 
 
 @SETTINGS
-@given(st.lists(POINT, min_size=1, max_size=60), st.integers(0, 6))
-def test_disorder(spark, rows, heavy):
+@given(st.lists(POINT, min_size=1, max_size=60), st.integers(1, 20))
+def test_disorder(spark, rows, chunk):
     df = _frame(spark, rows)
     got = {r.taxi_id: (r.n_points, r.n_out_of_order, r.max_lag_ms)
-           for r in audit.arrival_disorder_report(df, heavy_rows=heavy).collect()}
+           for r in audit.arrival_disorder_report(df, seq_unit=chunk).collect()}
     expect = {}
     for taxi, pts in _by_taxi(rows, key=lambda x: x[0]).items():
         best, late, lag = None, 0, 0

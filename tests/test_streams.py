@@ -82,7 +82,7 @@ def test_arrival_order_batch_equals_stream(spark, small_dir, tmp_path):
     run_to_end(sj.occupancy_change_stream, stream_topic_files(spark, feed, max_files_per_trigger=1,
                                                               recursive=True), root)
     stream = spark.read.parquet(f"{root}/changes").select("seq", "taxi_id", "utc", "lat", "lon", "delta")
-    batch = occupancy_changes(catalog._closed_points(spark, small_dir), heavy_rows=5, order=ARRIVAL_ORDER)
+    batch = occupancy_changes(catalog._closed_points(spark, small_dir), order=ARRIVAL_ORDER, seq_unit=50)
     assert spark_rows(stream) == spark_rows(batch)
 
 

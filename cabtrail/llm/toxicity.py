@@ -24,6 +24,9 @@ from cabtrail.llm.batches import slices, with_columns
 #: Labelled rows that the index holds at most, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 4096
+#: Least share of positive labels among the examples that hold a term; common words, which
+#: any large sample links weakly with the label, stay out.
+MIN_SHARE = 0.5
 #: Least log-likelihood ratio between a term and the positive label (one in 100,000 by chance).
 MIN_ASSOCIATION = 20.0
 NEIGHBOURS = 15
@@ -133,7 +136,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
     if not totals[1]:
         return ExampleIndex([(0, 0, {})] * min(totals[0], 1000))
     counted = (examples.select("label", F.explode(F.map_keys("terms")).alias("term")).groupBy("term")
-               .agg(F.sum("label").alias("both"), F.count(F.lit(1)).alias("n")).filter("both > 1")
+               .agg(F.sum("label").alias("both"), F.count(F.lit(1)).alias("n"))
+               .filter((F.col("both") > 1) & (F.col("both") >= MIN_SHARE * F.col("n")))
                .withColumn("ratio", _association(F.col("both"), F.col("n"), float(totals[1]), float(totals[0]))))
     terms = [r.term for r in counted.filter(F.col("ratio") >= MIN_ASSOCIATION).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()]
     marked = F.map_filter("terms", lambda term, _: term.isin(terms) if terms else F.lit(False))

@@ -41,9 +41,6 @@ class ByteEncoder:
         self.split = regex.compile(split)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.tokens = np.full(max(ranks.values(), default=-1) + 1, b"", dtype=object)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
 
     def _piece(self, piece: str) -> bytes:
         if len(self.pieces) >= MEMO_ENTRIES:
@@ -74,8 +71,15 @@ class ByteEncoder:
         get = self.words.get
         return self._text(first) + b"".join([get(w) or self._word(w) for w in words])
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(self.tokens[ids])
+
+@functools.lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> np.ndarray:
+    """The bytes of every id, which is all that decoding needs."""
+    ranks = read_ranks(rank_file)
+    tokens = np.full(max(ranks.values(), default=-1) + 1, b"", dtype=object)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
 
 
 @functools.lru_cache(maxsize=2)
@@ -112,11 +116,11 @@ def with_decoded_bytes(encoded: DataFrame, rank_file: bytes, ids_col: str = "tok
     kept = [f for f in encoded.schema.fields if f.name not in (ids_col, "decoded")]
 
     def run(batches):
-        encoder = _encoder(shared.value, SPLIT)
+        tokens = token_bytes(shared.value)
         for batch in batches:
             rows = batch.column(ids_col)
             texts = [row.values.to_numpy(zero_copy_only=False) if row.is_valid else None for row in rows]
-            decoded = [None if ids is None else encoder.decode(ids) for ids in texts]
+            decoded = [None if ids is None else b"".join(tokens[ids]) for ids in texts]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept), pa.array(decoded, pa.binary())],
                 names=[*(f.name for f in kept), "decoded"])

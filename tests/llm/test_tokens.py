@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from cabtrail.llm.byte_encoding import SPLIT, ByteEncoder, encoding_round_trip, read_ranks
+from cabtrail.llm.byte_encoding import SPLIT, ByteEncoder, encoding_round_trip, read_ranks, token_bytes
 from cabtrail.llm.queries import tokenizer_file
 from cabtrail.llm.token_counts import PrefixCounter, token_report
 
@@ -44,7 +44,7 @@ def test_ids_equal_the_library_and_decode_back():
     for text in [*made_up_texts(2000), "word " * 500, "x" * 5000, " " * 5000]:
         ids = np.frombuffer(own.encode(text), np.int32)
         assert ids.tolist() == library.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        assert b"".join(token_bytes(ranks)[ids]) == text.encode()
 
 
 def test_reports_over_odd_rows(spark, pieces):

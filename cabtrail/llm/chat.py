@@ -42,7 +42,8 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 def chat_texts(conversations: DataFrame) -> DataFrame:
     """Maximal conversations as ``conv_id, part, n_turns, text``, in parts of bounded length.
 
-    The parts of a conversation, joined in order, are its whole text.
+    The parts of a conversation, joined in order, are its whole text. Turns without a
+    conversation id are left out.
     """
     prefixes = turn_prefixes(conversations)
     start, end = TURN_START.split("{role}")

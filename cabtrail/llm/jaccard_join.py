@@ -107,6 +107,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, with all its columns."""
-    first = similar_documents(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near copies, with all its columns.
+
+    A row that repeats both id and text of another is dropped. Rows that share an id, or have
+    none, but differ in text stay if any of them does.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "groups")
+    similar_documents(docs).write.parquet(folder)
+    ids = spark.read.parquet(folder).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.count(F.lit(1)).alias("__rows"), F.bool_or(F.expr("doc_id <=> component_id")).alias("__first")).filter("__first")
+    rows_of = lambda chosen: docs.join(ids.filter(chosen), docs["doc_id"].eqNullSafe(F.col("__id")), "left_semi")
+    return rows_of("__rows = 1").union(rows_of("__rows > 1").dropDuplicates(["doc_id", "text"]))

@@ -111,5 +111,6 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.7) -> DataFrame:
 
 
 def mixed(docs: DataFrame, power: float = 0.7) -> DataFrame:
-    """The sampled documents with all their columns."""
-    return docs.join(mixing_probabilities(docs, power).filter("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The sampled documents with all their columns. Rows that share an id, or have none, stay if any of them does."""
+    kept = mixing_probabilities(docs, power).filter("kept").select(F.col("doc_id").alias("__kept"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("__kept")), "left_semi")

@@ -30,6 +30,8 @@ CORPUS_KINDS = [
     ("signed", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 20, ("eyJ",)),
 ]
 MASK = "<SECRET>"
+#: Columns that name a document's repository and its owner.
+REPO_COLS, OWNER_COL = ("source", "lang"), "source"
 
 
 def _possible(text: Column, pattern: str, literals: tuple[str, ...]) -> Column:
@@ -48,11 +50,16 @@ def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
         F.length(match).alias("size"), F.get(values, i).alias("value")))
 
 
-def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      repo_cols: tuple[str, ...] = ("source", "lang"), owner_col: str = "source") -> DataFrame:
-    """One row per match: id, kind, start, end (code points, end exclusive), value, repo, owner.
+def content_key(text_col: str = "text") -> Column:
+    """Tells apart rows that share an id; rows repeated as a whole have the same key."""
+    return F.xxhash64(text_col, *REPO_COLS)
 
-    Texts without any match, null and empty ones included, have no row.
+
+def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per match: id, content, kind, start, end (code points, end exclusive), value, repo, owner.
+
+    ``content`` is the :func:`content_key` of the document. Texts without any match, null
+    and empty ones included, have no row; a document that is repeated as a whole counts once.
     """
     kinds = [*BASE_KINDS, *CORPUS_KINDS]
     text = F.col(text_col)
@@ -61,13 +68,16 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = reduce(lambda seen, k: seen.when(F.col("m.kind") == kinds[k][0], k), range(1, len(kinds)),
                    F.when(F.col("m.kind") == kinds[0][0], 0))
     rows = (docs.filter(reduce(Column.__or__, [_possible(text, k[1], k[4]) for k in kinds]))
-            .select(F.col(id_col).alias("id"), F.concat_ws("/", *repo_cols).alias("repo"),
-                    F.coalesce(F.col(owner_col), F.lit("")).alias("owner"),
-                    F.explode(F.concat(*[_matches(text, *k[:3]) for k in kinds])).alias("m")))
-    so_far = Window.partitionBy("id", "m.kind").orderBy("m.i").rowsBetween(Window.unboundedPreceding, 0)
-    placed = rows.withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(so_far))
+            .select(F.col(id_col).alias("id"), content_key(text_col).alias("content"), F.concat_ws("/", *REPO_COLS).alias("repo"),
+                    F.coalesce(F.col(OWNER_COL), F.lit("")).alias("owner"),
+                    F.explode(F.concat(*[_matches(text, *k[:3]) for k in kinds])).alias("m"))
+            .withColumns({"kind": F.col("m.kind"), "i": F.col("m.i")}))
+    text_kind = ("id", "content", "kind")
+    once = rows.repartition(*text_kind).dropDuplicates([*text_kind, "i"])
+    so_far = Window.partitionBy(*text_kind).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    placed = once.withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(so_far))
     return (placed.filter(F.length("m.value") >= least)
-            .select("id", "m.kind", order.alias("kind_order"), (F.col("end") - F.col("m.size")).alias("start"),
+            .select("id", "content", "kind", order.alias("kind_order"), (F.col("end") - F.col("m.size")).alias("start"),
                     "end", "m.value", "repo", "owner"))
 
 
@@ -85,6 +95,12 @@ def judged_candidates(candidates: DataFrame, copied_repos: int = 5, copied_owner
             .withColumn("live", F.coalesce("live", F.lit(True))).drop("secret"))
 
 
+def _with_found(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Documents with what was found in them; a null id equals a null id."""
+    keyed = docs.withColumn("__content", content_key(text_col))
+    return keyed.join(found, keyed[id_col].eqNullSafe(found["id"]) & (keyed["__content"] == found["content"]), "left")
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
@@ -94,15 +110,16 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` by start, and ``base_sha256`` is the digest of the
     base kinds' part of it. Base spans always stay; spans of other kinds only if live.
+    Every row of ``docs`` has one in the result, repeated rows and null ids included.
     """
     base = [k[0] for k in BASE_KINDS]
     found = judged_candidates(secret_candidates(docs))
     spans = F.sort_array(F.collect_list(F.struct("start", "kind_order", "end", "kind")))
-    per_doc = (found.filter(F.col("live") | F.col("kind").isin(base)).groupBy("id")
+    per_doc = (found.filter(F.col("live") | F.col("kind").isin(base)).groupBy("id", "content")
                .agg(spans.alias("found"), F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_copied")))
     count = lambda kind: F.coalesce(F.size(F.filter("found", lambda s: s.kind == kind)), F.lit(0)).cast("long")
     known = F.filter("found", lambda s: s.kind.isin(base))
-    return (docs.select("doc_id").join(per_doc, F.col("doc_id") == F.col("id"), "left")
+    return (_with_found(docs.select("doc_id", "text", *REPO_COLS), per_doc)
             .withColumn("found", F.coalesce("found", F.array().cast(per_doc.schema["found"].dataType)))
             .select("doc_id", *[count(k).alias(f"n_{k}") for k in base],
                     F.sha2(_joined(known).cast("binary"), 256).alias("base_sha256"), _joined(F.col("found")).alias("spans"),
@@ -115,14 +132,14 @@ def mask_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Only values are replaced, so ``password =`` before one can still be read. Widely copied
     examples and texts without credentials are left as they are.
     """
-    before = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("id", "content").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     uncovered = F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     values = (judged_candidates(secret_candidates(docs, id_col, text_col)).filter("live")
-              .select("id", (F.col("end") - F.length("value")).alias("start"), "end")
-              .select("id", uncovered.alias("start"), "end").filter(F.col("start") < F.col("end"))
-              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("__spans")))
+              .select("id", "content", (F.col("end") - F.length("value")).alias("start"), "end")
+              .select("id", "content", uncovered.alias("start"), "end").filter(F.col("start") < F.col("end"))
+              .groupBy("id", "content").agg(F.sort_array(F.collect_list(F.struct("start", "end")), asc=False).alias("__spans")))
     masked = F.aggregate("__spans", F.col(text_col), lambda text, s: F.overlay(
         text, F.lit(MASK), s.start.cast("int") + 1, (s.end - s.start).cast("int")))
-    return (docs.join(values, docs[id_col] == values["id"], "left")
+    return (_with_found(docs, values, id_col, text_col)
             .select(*[F.when(F.col("__spans").isNull(), docs[c]).otherwise(masked).alias(c) if c == text_col else docs[c]
                       for c in docs.columns]))

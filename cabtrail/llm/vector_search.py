@@ -25,9 +25,12 @@ COORDINATE_COSINE = 0.8
 
 
 def integer_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 64) -> DataFrame:
-    """``(vec_id, vector)`` with components ``floor(scale * x)``; rows with a null, NaN or infinite one are left out."""
+    """``(vec_id, vector)`` with components ``floor(scale * x)``.
+
+    Rows without an id or a vector, or with a null, NaN or infinite component, are left out.
+    """
     fit = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (embeddings.filter(F.col(vector_col).isNotNull() & fit)
+    return (embeddings.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & fit)
             .select(F.col(id_col).alias("vec_id"), F.transform(vector_col, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("double")).alias("vector")))
 
 
@@ -51,7 +54,8 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
                      *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
                     names=["dim", "longest", "ids", "values", "least"])
 
-    rows = (sized.repartitionByRange(parts, F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
+    rows = (sized.repartitionByRange(parts, F.desc("length"), "vec_id").dropDuplicates(["length", "vec_id", "vector"])
+            .sortWithinPartitions(F.desc("length"), "vec_id")
             .mapInArrow(run, "dim int, longest double, ids binary, values binary, least binary"))
     return rows.select("dim", F.monotonically_increasing_id().alias(f"{name}_block"),
                        *[F.col(c).alias(f"{name}_{c}") for c in ("longest", "ids", "values", "least")])
@@ -118,7 +122,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     """Each query's ``k`` candidates of the highest inner product, itself left out.
 
     Both tables are ``(vec_id, vector)`` with whole-number components, as from
-    :func:`integer_vectors`; vectors are compared with those of their own dimension. Returns
+    :func:`integer_vectors`; vectors are compared with those of their own dimension. A row
+    that repeats another counts once; different vectors of one id all take part. Returns
     ``query_id, rank, vec_id, score``; equal scores rank by the smaller id. Every block of
     queries meets every block of candidates, so the work is their product.
     """

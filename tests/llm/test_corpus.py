@@ -55,7 +55,7 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     rows = [(i, [draw.gauss(0, 1) * (1 + i % 9) for _ in range(6)]) for i in range(400)]
     rows += [(400 + i, [8.0, 0.1, 0.0, 0.0, 0.0, 0.0]) for i in range(60)]  # ties, and sharp thresholds
     rows += [(600, None), (620, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (640, [float("nan")] * 6), (660, [0.0] * 6)]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    table = spark.createDataFrame([*rows, rows[0], rows[5], (None, rows[0][1])], "vec_id long, embedding array<double>")
     usable = {i: [floor(64 * x) for x in v] for i, v in rows if v and all(x is not None and x == x for x in v)}
     want = []
     for q in (i for i in usable if i % 20 == 0):

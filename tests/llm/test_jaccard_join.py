@@ -37,3 +37,9 @@ def test_groups_match_brute_force(spark):
     assert found == brute_force(texts)
     assert {r.doc_id for r in one_of_each_group(docs).collect()} == {g for _, _, g in found}
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_rows(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, "p q r"), (3, "other words here"), (None, "x y z"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, one_of_each_group(docs).collect()))) == sorted(map(str, [rows[0], *rows[3:]]))

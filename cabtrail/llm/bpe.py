@@ -12,7 +12,7 @@ import math
 import ahocorasick
 
 #: Memo tables are emptied at this many entries, so that memory stays bounded on any text.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 200_000
 
 Edge = list[tuple[str, float]]
 

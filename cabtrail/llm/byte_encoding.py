@@ -82,12 +82,6 @@ def token_bytes(rank_file: bytes) -> np.ndarray:
     return tokens
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(rank_file: bytes, split: str) -> ByteEncoder:
-    """One encoder a Python worker, whose memo serves all its tasks."""
-    return ByteEncoder(rank_file, split)
-
-
 def with_token_ids(docs: DataFrame, rank_file: bytes, text_col: str = "text", split: str = SPLIT) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text, without special tokens.
 
@@ -97,7 +91,7 @@ def with_token_ids(docs: DataFrame, rank_file: bytes, text_col: str = "text", sp
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def compute():
-        encoder = _encoder(shared.value, split)
+        encoder = ByteEncoder(shared.value, split)  # one a task: a worker that goes on to other work frees its memo
 
         def each(texts: pa.Array) -> list[pa.Array]:
             ids = [encoder.encode(text or "") for text in texts.to_pylist()]

@@ -51,7 +51,7 @@ def shingle_set(hashes: np.ndarray) -> np.ndarray:
 
 def _sets(texts: pa.Array, memo: _WordHashes) -> Iterator[np.ndarray]:
     """Shingle sets of texts in lower-case ASCII letters, parted at ASCII white space."""
-    if len(memo) > 1_000_000:
+    if len(memo) > 200_000:
         memo.clear()
     for text in texts.to_pylist():
         words = (text or "").encode("utf-8").lower().split()

@@ -9,7 +9,6 @@ has, and where it must end to fit a budget, are then read off without encoding a
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -122,12 +121,6 @@ class PrefixCounter:
         return int(np.flatnonzero(self.prefix_counts(text) <= budget)[-1])
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(model: bytes) -> PrefixCounter:
-    """One counter a Python worker, whose memo serves all its tasks."""
-    return PrefixCounter(model)
-
-
 def with_token_counts(docs: DataFrame, model: bytes, budget: int, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` and ``fit_chars``, the length of the longest prefix within ``budget`` tokens.
 
@@ -137,7 +130,7 @@ def with_token_counts(docs: DataFrame, model: bytes, budget: int, text_col: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute():
-        counter = _counter(shared.value)
+        counter = PrefixCounter(shared.value)
 
         def each(texts: pa.Array) -> list[pa.Array]:
             totals, fits = [], []

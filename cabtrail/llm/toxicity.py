@@ -31,6 +31,8 @@ MIN_SHARE = 0.5
 MIN_ASSOCIATION = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
+#: Scores that a worker remembers, each with its evidence.
+MEMO_ENTRIES = 10_000
 TERM = re.compile(r"\w+")
 
 
@@ -96,7 +98,7 @@ class ExampleIndex:
         counts = {t: n for t, n in term_counts(text).items() if t in self.terms}
         key = tuple(sorted(counts.items()))
         if key not in self.memo:
-            if len(self.memo) > 100_000:
+            if len(self.memo) >= MEMO_ENTRIES:
                 self.memo.clear()
             rows, cosines = self.nearest(*self.vector(counts)) if counts else (np.zeros(0, dtype=np.int64), np.zeros(0))
             votes = cosines**2

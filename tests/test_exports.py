@@ -79,3 +79,11 @@ def test_documents(spark):
     df = spark.createDataFrame([(1704096000000, 30.53, 114.36), (1, 1.0e-4, 90.0)], "utc long, lat double, lon double")
     got = [r.json for r in document_json(documents(df)).collect()]
     assert got == ['{"time":"1704096000000","location":"30.53,114.36"}', '{"time":"1","location":"1.0E-4,90.0"}']
+
+
+def test_double_text_is_shortest(spark):
+    from cabtrail.functions.text import double_text
+    want = {1e23: "1.0E23", -8.41e21: "-8.41E21", 1.2345678901234567e-5: "1.2345678901234568E-5", 114.36: "114.36",
+            1e7: "1.0E7", 1e-4: "1.0E-4", 0.0: "0.0", float("inf"): "Infinity"}
+    rows = spark.createDataFrame([(x,) for x in [*want, None]], "x double").select("x", double_text(F.col("x")).alias("t")).collect()
+    assert {r.x: r.t for r in rows} == {**want, None: None}

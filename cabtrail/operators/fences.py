@@ -22,6 +22,12 @@ class Fence:
     max_lat: float
     inclusive: bool
 
+    @classmethod
+    def parse(cls, text: str) -> Fence:
+        """A fence from ``min_lon,max_lon,min_lat,max_lat``, its bounds included."""
+        min_lon, max_lon, min_lat, max_lat = map(float, text.split(","))
+        return cls(min_lon, max_lon, min_lat, max_lat, inclusive=True)
+
     def contains(self, lon: Column | str = "lon", lat: Column | str = "lat") -> Column:
         lon = F.col(lon) if isinstance(lon, str) else lon
         lat = F.col(lat) if isinstance(lat, str) else lat

@@ -12,14 +12,11 @@ unchanged. Run one from the command line::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators.fences import geofence_closed, geofence_open
+from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence, within
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
 from cabtrail.operators.occupancy import occupancy_changes
 from cabtrail.operators.sampling import first_per_window, simple_points
@@ -39,24 +36,11 @@ class RejectedLines(RuntimeError):
 
 
 def _parse(spark: SparkSession, input_path: str, tz: str) -> DataFrame:
+    """The parsed feed. A job's table and its rejects each scan it anew: two columns read
+    twice cost less than a copy of the whole feed on the executors."""
     return parse_lines(read_lines(spark, input_path, dedupe=False), tz)
 
 
-@contextmanager
-def parsed_once(spark: SparkSession, input_path: str, tz: str) -> Iterator[DataFrame]:
-    """The parsed feed, kept (memory, then local disk) while a job writes several outputs.
-
-    The rejects table and the job's own table both come from it, so the
-    feed is scanned and parsed once; partitions lost with an executor are
-    recomputed from the scan. The copy is dropped when the job is done.
-    """
-    parsed = _parse(spark, input_path, tz).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield parsed
-    finally:
-        parsed.unpersist()
-
-
 def quarantine(parsed: DataFrame, output: str, mode: str = "overwrite") -> None:
     """Writes the rejected lines, one per ``seq``, with their reasons to ``<output>/rejects``."""
     drop_redelivered(rejected(parsed)).write.mode(mode).parquet(f"{output}/rejects")
@@ -73,81 +57,81 @@ def _points_with_cell(parsed: DataFrame) -> DataFrame:
 
 
 def point_archive_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite",
-                      tz: str = "UTC", preview_rows: int = 20) -> DataFrame:
+                      tz: str = "UTC", preview_rows: int = 20, fence: Fence = OPEN_FENCE) -> DataFrame:
     """Lines → points inside the open fence → point table keyed by (cell8, utc, taxi_id)."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        fenced = geofence_open(accepted(parsed))
-        preview(fenced, preview_rows)
-        tb.write_table(tb.point_table_rows(fenced), tb.POINT_TABLE, f"{output}/point_table", mode)
-        return tb.read_table(spark, tb.POINT_TABLE, f"{output}/point_table", resolve=(mode == "append"))
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    fenced = within(accepted(parsed), fence)
+    preview(fenced, preview_rows)
+    tb.write_table(tb.point_table_rows(fenced), tb.POINT_TABLE, f"{output}/point_table", mode)
+    return tb.read_table(spark, tb.POINT_TABLE, f"{output}/point_table", resolve=(mode == "append"))
 
 
 def segment_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite",
-                tz: str = "UTC", preview_rows: int = 20) -> DataFrame:
+                tz: str = "UTC", preview_rows: int = 20, fence: Fence = OPEN_FENCE) -> DataFrame:
     """Lines → open-fence points → half-hour segments per (cell, taxi) → segment table."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        rows = segment_rows(geofence_open(_points_with_cell(parsed)))
-        tb.write_table(rows, tb.SEGMENT_TABLE, f"{output}/segment_table", mode)
-        stored = tb.read_table(spark, tb.SEGMENT_TABLE, f"{output}/segment_table", resolve=(mode == "append"))
-        preview(stored, preview_rows)
-        return stored
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    rows = segment_rows(within(_points_with_cell(parsed), fence))
+    tb.write_table(rows, tb.SEGMENT_TABLE, f"{output}/segment_table", mode)
+    stored = tb.read_table(spark, tb.SEGMENT_TABLE, f"{output}/segment_table", resolve=(mode == "append"))
+    preview(stored, preview_rows)
+    return stored
 
 
 def occupancy_change_job(spark: SparkSession, input_path: str, output: str,
-                         mode: str = "overwrite", tz: str = "UTC") -> DataFrame:
+                         mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence points → passenger changes → change table and search documents."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        points = drop_redelivered(geofence_closed(_points_with_cell(parsed)))
-        changes = occupancy_changes(points)
-        changes.select(*CHANGE_COLUMNS).write.mode(mode).parquet(f"{output}/changes")
-        stored = drop_redelivered(spark.read.parquet(f"{output}/changes"))
-        write_documents(documents(stored), f"{output}/documents", mode)
-        return stored.select(*CHANGE_COLUMNS)
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    points = drop_redelivered(within(_points_with_cell(parsed), fence))
+    changes = occupancy_changes(points)
+    changes.select(*CHANGE_COLUMNS).write.mode(mode).parquet(f"{output}/changes")
+    stored = drop_redelivered(spark.read.parquet(f"{output}/changes"))
+    write_documents(documents(stored), f"{output}/documents", mode)
+    return stored.select(*CHANGE_COLUMNS)
 
 
 def daily_trajectory_job(spark: SparkSession, input_path: str, output: str,
-                         mode: str = "overwrite", tz: str = "UTC") -> DataFrame:
+                         mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence points → one stored point per (day, taxi, utc)."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        rows = tb.daily_trajectory_rows(geofence_closed(_points_with_cell(parsed)))
-        tb.write_table(rows, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", mode)
-        return tb.read_table(spark, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", resolve=(mode == "append"))
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    rows = tb.daily_trajectory_rows(within(_points_with_cell(parsed), fence))
+    tb.write_table(rows, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", mode)
+    return tb.read_table(spark, tb.DAILY_TRAJECTORY_TABLE, f"{output}/daily_trajectory_table", resolve=(mode == "append"))
 
 
 def cell_minute_index_job(spark: SparkSession, input_path: str, output: str,
-                          mode: str = "overwrite", tz: str = "UTC") -> DataFrame:
+                          mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence slim points → cell-minute index keyed by (row_key, taxi+utc)."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        slim = simple_points(geofence_closed(_points_with_cell(parsed)), keep=("taxi_id",))
-        tb.write_table(tb.cell_minute_rows(slim), tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", mode)
-        return tb.read_table(spark, tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", resolve=(mode == "append"))
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    slim = simple_points(within(_points_with_cell(parsed), fence), keep=("taxi_id",))
+    tb.write_table(tb.cell_minute_rows(slim), tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", mode)
+    return tb.read_table(spark, tb.CELL_MINUTE_TABLE, f"{output}/cell_minute_table", resolve=(mode == "append"))
 
 
 def point_document_job(spark: SparkSession, input_path: str, output: str,
-                       mode: str = "overwrite", tz: str = "UTC") -> DataFrame:
+                       mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence slim points → one search document per point."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        slim = simple_points(drop_redelivered(geofence_closed(_points_with_cell(parsed))))
-        write_documents(documents(slim), f"{output}/documents", mode)
-        return read_documents(spark, f"{output}/documents")
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    slim = simple_points(drop_redelivered(within(_points_with_cell(parsed), fence)))
+    write_documents(documents(slim), f"{output}/documents", mode)
+    return read_documents(spark, f"{output}/documents")
 
 
 def first_point_sample_job(spark: SparkSession, input_path: str, output: str,
-                           mode: str = "overwrite", tz: str = "UTC") -> DataFrame:
+                           mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence points → first point per (cell, taxi, minute) → sample table."""
-    with parsed_once(spark, input_path, tz) as parsed:
-        quarantine(parsed, output, mode)
-        sample = first_per_window(geofence_closed(_points_with_cell(parsed)))
-        tb.write_table(tb.first_point_sample_rows(sample), tb.FIRST_POINT_SAMPLE,
-                       f"{output}/first_point_sample", mode)
-        return tb.read_table(spark, tb.FIRST_POINT_SAMPLE, f"{output}/first_point_sample",
-                             resolve=(mode == "append")).drop("day")
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    sample = first_per_window(within(_points_with_cell(parsed), fence))
+    tb.write_table(tb.first_point_sample_rows(sample), tb.FIRST_POINT_SAMPLE,
+                   f"{output}/first_point_sample", mode)
+    return tb.read_table(spark, tb.FIRST_POINT_SAMPLE, f"{output}/first_point_sample",
+                         resolve=(mode == "append")).drop("day")
 
 
 def line_validation_job(spark: SparkSession, input_path: str, output: str,
@@ -158,15 +142,15 @@ def line_validation_job(spark: SparkSession, input_path: str, output: str,
     error names the first rejected ``seq``. Only the rejected seqs are
     scanned for that check (``min`` is a partial aggregate).
     """
-    with parsed_once(spark, input_path, tz) as parsed:
-        if fail_fast:
-            first = rejected(parsed).agg(F.min("seq").alias("s")).collect()[0]["s"]
-            if first is not None:
-                raise RejectedLines(f"line with seq {first} does not parse; nothing was written")
-        clean = drop_redelivered(_points_with_cell(parsed))
-        clean.write.mode(mode).parquet(f"{output}/points")
-        quarantine(parsed, output, mode)
-        return spark.read.parquet(f"{output}/points").select(*POINT_WITH_CELL_COLUMNS)
+    parsed = _parse(spark, input_path, tz)
+    if fail_fast:
+        first = rejected(parsed).agg(F.min("seq").alias("s")).collect()[0]["s"]
+        if first is not None:
+            raise RejectedLines(f"line with seq {first} does not parse; nothing was written")
+    clean = drop_redelivered(_points_with_cell(parsed))
+    clean.write.mode(mode).parquet(f"{output}/points")
+    quarantine(parsed, output, mode)
+    return spark.read.parquet(f"{output}/points").select(*POINT_WITH_CELL_COLUMNS)
 
 
 def compact_point_archive(spark: SparkSession, source: str, target: str,
@@ -211,6 +195,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for the job's tables")
     parser.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "ignore"])
     parser.add_argument("--tz", default="UTC", help="zone of the time text in the lines")
+    parser.add_argument("--fence", type=Fence.parse, help="min_lon,max_lon,min_lat,max_lat, bounds included")
     parser.add_argument("--fail-fast", action="store_true", help="line_validation: stop on a bad line")
     parser.add_argument("--preview", type=int, default=20, help="rows to print (point_archive, segment)")
     args = parser.parse_args(argv)
@@ -219,6 +204,8 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {"mode": args.mode, "tz": args.tz}
     if args.job == "line_validation":
         kwargs["fail_fast"] = args.fail_fast
+    elif args.fence:
+        kwargs["fence"] = args.fence
     if args.job in ("point_archive", "segment"):
         kwargs["preview_rows"] = args.preview
     result = JOBS[args.job](spark, args.input, args.output, **kwargs)

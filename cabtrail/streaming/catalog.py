@@ -10,10 +10,13 @@ emitted.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from cabtrail.schemas import GPS_LINES
 from cabtrail.session import run_dir
@@ -23,6 +26,8 @@ from cabtrail.streaming import jobs as sj
 from cabtrail.streaming.sources import stream_topic_files
 
 FEED_FILE = "gps_lines.parquet"
+#: How long the report of a finished query may take.
+EVENTS_SECONDS = 120
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
@@ -33,25 +38,43 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
     return stream_topic_files(spark, folder, pattern, max_files_per_trigger, recursive=recursive)
 
 
+class LateRows(StreamingQueryListener):
+    """Counts, for every run of a query, the rows dropped behind the watermark in all its micro-batches."""
+
+    def __init__(self):
+        self.dropped: Counter = Counter()
+        self.ended: defaultdict = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.runId)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
 def run_to_end(start: Callable[..., object], lines: DataFrame, root: str,
                output_root: str | None = None, **kwargs) -> int:
     """Run a query until all available input is processed; returns the rows it dropped as late.
 
     The checkpoint lives under ``root``; outputs go under ``output_root`` (default ``root``).
     """
-    query = start(lines, output_root or root, f"{root}/_checkpoint", trigger=None, **kwargs)
-    query.awaitTermination()
-    return dropped_as_late(query)
-
-
-def dropped_as_late(query) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
+    late, streams = LateRows(), lines.sparkSession.streams
+    streams.addListener(late)
+    try:
+        query = start(lines, output_root or root, f"{root}/_checkpoint", trigger=None, **kwargs)
+        query.awaitTermination()
+        # Events come in order but later than the query's own end.
+        if not late.ended[str(query.runId)].wait(EVENTS_SECONDS):
+            raise TimeoutError("the end of the query was not reported, so its late rows are unknown")
+        return late.dropped[str(query.runId)]
+    finally:
+        streams.removeListener(late)
 
 
 def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folder: str, root: str,

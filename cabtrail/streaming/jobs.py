@@ -11,24 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cabtrail.functions.timekeys import DAY_FORMAT, MINUTE_FORMAT, format_millis, segment_code
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
+from cabtrail.operators.occupancy import ARRIVAL_ORDER, occupancy_changes
 from cabtrail.operators.sampling import simple_points
 from cabtrail.schemas import POINT_WITH_CELL_COLUMNS, SEGMENT_POINT
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents
-from cabtrail.streaming import state
-from cabtrail.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, passenger_changes
+from cabtrail.streaming.sources import MAX_OFFSETS_PER_TRIGGER, stream_kafka_lines, stream_topic_files
 
 DEFAULT_TRIGGER = "10 seconds"
 WATERMARK_DELAY = "120 seconds"
+#: A micro-batch's arrival range is cut into so many pieces, which spreads each taxi over tasks.
+BATCH_CHUNKS = 1000
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -95,13 +95,14 @@ def point_archive_stream(lines: DataFrame, output: str, checkpoint: str,
 
 
 def daily_trajectory_stream(lines: DataFrame, output: str, checkpoint: str,
-                            trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
+                            trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
+                            fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Lines → city-fence points → day table upserted by (day, taxi_id, utc)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         parsed, points = _points(batch, tz)
         _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
-        rows = tb.daily_trajectory_rows(points.filter(CITY_FENCE.contains()))
+        rows = tb.daily_trajectory_rows(points.filter(fence.contains()))
         _write_batch(rows.select(*tb.DAILY_TRAJECTORY_TABLE.columns),
                      f"{output}/daily_trajectory_table", batch_id, "day")
         batch.unpersist()
@@ -109,13 +110,14 @@ def daily_trajectory_stream(lines: DataFrame, output: str, checkpoint: str,
 
 
 def cell_minute_index_stream(lines: DataFrame, output: str, checkpoint: str,
-                             trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
+                             trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
+                             fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Lines → city-fence slim points → cell-minute index upserted by (row_key, qualifier)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         parsed, points = _points(batch, tz)
         _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
-        slim = simple_points(points.filter(CITY_FENCE.contains()), keep=("taxi_id",))
+        slim = simple_points(points.filter(fence.contains()), keep=("taxi_id",))
         _write_batch(tb.cell_minute_rows(slim).select(*tb.CELL_MINUTE_TABLE.columns),
                      f"{output}/cell_minute_table", batch_id, "day")
         batch.unpersist()
@@ -123,7 +125,8 @@ def cell_minute_index_stream(lines: DataFrame, output: str, checkpoint: str,
 
 
 def point_document_stream(lines: DataFrame, output: str, checkpoint: str,
-                          trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
+                          trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
+                          fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Lines → city-fence slim points → one JSON document per point, per micro-batch folder.
 
     Redelivered messages are dropped before the sink; each micro-batch is
@@ -133,7 +136,7 @@ def point_document_stream(lines: DataFrame, output: str, checkpoint: str,
         batch = batch.persist()
         parsed, points = _points(batch, tz)
         _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
-        slim = simple_points(points.filter(CITY_FENCE.contains()))
+        slim = simple_points(points.filter(fence.contains()))
         documents(slim).write.mode("overwrite").json(batch_path(f"{output}/documents", batch_id))
         batch.unpersist()
     return _start(drop_redelivered(lines), sink, checkpoint, trigger)
@@ -152,26 +155,33 @@ def quarantine_stream(lines: DataFrame, output: str, checkpoint: str,
 
 
 def occupancy_change_stream(lines: DataFrame, output: str, checkpoint: str,
-                            trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC") -> StreamingQuery:
+                            trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
+                            fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Lines → city-fence points → per-taxi passenger deltas in arrival order → changes and documents.
 
-    The only step that leaves the JVM: the per-taxi state function, fed
-    over Arrow with just the six columns it needs.
+    The last passenger value of every taxi passes to the next micro-batch in one of two small
+    tables beside the checkpoint. They are written in turn, so a replayed micro-batch finds what
+    its predecessor left. Values never expire: forgetting one would invent a pickup.
     """
-    # Ship the state function by value so Python workers need not import this package.
-    cloudpickle.register_pickle_by_value(state)
     _, points = _points(drop_redelivered(lines), tz)
-    fenced = points.filter(CITY_FENCE.contains()).select(
-        "seq", "taxi_id", "utc", "lat", "lon", "passenger")
-    changes = fenced.groupBy("taxi_id").applyInPandasWithState(
-        passenger_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    fenced = points.filter(fence.contains()).select("seq", "taxi_id", "utc", "lat", "lon", "passenger")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, passengers = batch.sparkSession, f"{checkpoint}/passengers"
         batch = batch.persist()
-        _write_batch(batch, f"{output}/changes", batch_id)
-        documents(batch).write.mode("overwrite").json(batch_path(f"{output}/documents", batch_id))
+        first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+        known = batch
+        if batch_id:
+            before = spark.read.schema("taxi_id string, passenger int").parquet(f"{passengers}/{(batch_id - 1) % 2}")
+            known = batch.unionByName(before.withColumn("seq", F.lit(-1).cast("long")), allowMissingColumns=True)
+        (known.groupBy("taxi_id").agg(F.max_by("passenger", "seq").alias("passenger"))
+         .write.mode("overwrite").parquet(f"{passengers}/{batch_id % 2}"))
+        changes = occupancy_changes(known, order=ARRIVAL_ORDER, seq_unit=((last or 0) - (first or 0)) // BATCH_CHUNKS + 1)
+        _write_batch(changes.filter("utc is not null"), f"{output}/changes", batch_id)
+        stored = spark.read.parquet(batch_path(f"{output}/changes", batch_id))
+        documents(stored).write.mode("overwrite").json(batch_path(f"{output}/documents", batch_id))
         batch.unpersist()
-    return _start(changes, sink, checkpoint, trigger)
+    return _start(fenced, sink, checkpoint, trigger)
 
 
 def _watermarked_points(lines: DataFrame, tz: str, delay: str) -> DataFrame:
@@ -193,9 +203,9 @@ def _guarded(fence: Fence) -> F.Column:
 def segment_stream(lines: DataFrame, output: str, checkpoint: str,
                    trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
                    delay: str = WATERMARK_DELAY, window: str = "30 minutes",
-                   preview_rows: int = 10) -> StreamingQuery:
+                   preview_rows: int = 10, fence: Fence = OPEN_FENCE) -> StreamingQuery:
     """30-minute windows per (cell, taxi), each emitted once when the watermark passes its end."""
-    pts = _watermarked_points(lines, tz, delay).filter(_guarded(OPEN_FENCE))
+    pts = _watermarked_points(lines, tz, delay).filter(_guarded(fence))
     point = F.struct(*[F.col(f.name) for f in SEGMENT_POINT.fields])
     agg = (pts.groupBy(F.window("event_time", window).alias("w"), "cell_id", "taxi_id")
            .agg(F.array_sort(F.collect_set(F.struct(F.col("utc").alias("_u"), F.col("seq").alias("_s"),
@@ -217,9 +227,10 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
 
 def first_point_sample_stream(lines: DataFrame, output: str, checkpoint: str,
                               trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
-                              delay: str = WATERMARK_DELAY, window: str = "1 minute") -> StreamingQuery:
+                              delay: str = WATERMARK_DELAY, window: str = "1 minute",
+                              fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Earliest city-fence point per (cell, taxi, minute), emitted once the minute closes."""
-    pts = _watermarked_points(lines, tz, delay).filter(_guarded(CITY_FENCE))
+    pts = _watermarked_points(lines, tz, delay).filter(_guarded(fence))
     best = F.min_by(F.struct("seq", "lon", "lat", "utc"), F.struct("utc", "seq")).alias("_b")
     agg = pts.groupBy(F.window("event_time", window).alias("w"), "cell_id", "taxi_id").agg(best)
     rows = agg.select(
@@ -273,6 +284,9 @@ STREAMS = {
     "quarantine": quarantine_stream,
 }
 
+WINDOWED = {"segment", "first_point_sample"}
+FENCED = {*STREAMS} - {"lines", "watermark", "quarantine"}
+
 # Stateful jobs whose output holds only points; their rejects come from a companion query.
 WITH_QUARANTINE = {"segment", "occupancy_change"}
 
@@ -286,7 +300,6 @@ def main(argv: list[str] | None = None) -> None:
     import argparse
 
     from cabtrail.session import build_session
-    from cabtrail.streaming.sources import stream_kafka_lines, stream_topic_files
 
     parser = argparse.ArgumentParser(description="Run one streaming job over the position topic.")
     parser.add_argument("job", choices=sorted(STREAMS))
@@ -298,16 +311,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER, help='e.g. "10 seconds"')
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
-    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--max-files-per-trigger", type=int, default=100)
+    parser.add_argument("--max-offsets-per-trigger", type=int, default=MAX_OFFSETS_PER_TRIGGER)
+    parser.add_argument("--fence", type=Fence.parse, help="min_lon,max_lon,min_lat,max_lat, bounds included")
+    parser.add_argument("--delay", default=WATERMARK_DELAY, help="how late lines of windowed jobs may come")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.kafka:
-        lines = stream_kafka_lines(spark, args.kafka, args.topic)
+        lines = stream_kafka_lines(spark, args.kafka, args.topic, args.max_offsets_per_trigger)
     else:
         lines = stream_topic_files(spark, args.folder, max_files_per_trigger=args.max_files_per_trigger,
                                    recursive=True)
     trigger = None if args.once else args.trigger
-    queries = [STREAMS[args.job](lines, args.output, args.checkpoint, trigger=trigger)]
+    options = {"delay": args.delay} if args.job in WINDOWED else {}
+    if args.fence and args.job in FENCED:
+        options["fence"] = args.fence
+    queries = [STREAMS[args.job](lines, args.output, args.checkpoint, trigger=trigger, **options)]
     if args.job in WITH_QUARANTINE:
         queries.append(quarantine_stream(lines, args.output, f"{args.checkpoint}/_quarantine",
                                          trigger=trigger))

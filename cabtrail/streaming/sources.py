@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrail.schemas import GPS_LINES
 from cabtrail.sources.lines import kafka_to_lines
 
+#: Messages of one micro-batch at most, so that a backlog is worked off in pieces.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
 
 def stream_topic_files(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                        max_files_per_trigger: int | None = None,
@@ -23,10 +26,9 @@ def stream_topic_files(spark: SparkSession, folder: str, pattern: str = "*.parqu
 
 
 def stream_kafka_lines(spark: SparkSession, servers: str, topic: str,
-                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+                       max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """The live topic from its earliest offset; needs the Kafka connector on the classpath."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", "earliest"))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+              .option("subscribe", topic).option("startingOffsets", "earliest")
+              .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)))
     return kafka_to_lines(reader.load())

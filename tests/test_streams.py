@@ -52,6 +52,37 @@ def test_occupancy_stream_in_arrival_order(spark, small_dir, tmp_path):
     assert spark_rows(got) == duck_rows(duck_connection(small_dir), sql)
 
 
+def test_occupancy_stream_resumes_with_last_values(spark, tmp_path):
+    """Made-up lines of one taxi: its passenger flag carries over micro-batches and a restart."""
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    flags = [1, 1, 0, 0, 0, 1, 1, 1, 0]
+    lines = [(i, f"T1,2024-01-01 08:00:{i:02d},114.36,30.53,90,30,{flag},x") for i, flag in enumerate(flags)]
+    for part in range(3):
+        rows = spark.createDataFrame(lines[3 * part:3 * part + 3], "seq long, value string").withColumn("broker_time", F.current_timestamp())
+        rows.coalesce(1).write.parquet(f"{feed}/part_{part}")
+        if part:  # part 0 and 1 are two micro-batches of one run, part 2 comes after a restart
+            run_to_end(sj.occupancy_change_stream, stream_topic_files(spark, feed, max_files_per_trigger=1, recursive=True), root)
+    got = spark.read.parquet(f"{root}/changes").select("seq", "delta").collect()
+    assert sorted(map(tuple, got)) == [(0, 1), (2, -1), (5, 1), (8, -1)]
+
+
+def test_late_rows_are_counted_over_all_batches(spark, tmp_path):
+    """Made-up lines, one a micro-batch: after a jump of two hours come three more of the first half hour.
+
+    The first of them is in time, since its window closes only at the end of that micro-batch.
+    """
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    for i, time in enumerate(["08:00:00", "10:00:00", "08:00:01", "08:00:02", "08:00:03"]):
+        row = spark.createDataFrame([(i, f"T1,2024-01-01 {time},114.36,30.53,90,30,1,x")], "seq long, value string")
+        row.withColumn("broker_time", F.current_timestamp()).coalesce(1).write.parquet(f"{feed}/part_{i}")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        lines = stream_topic_files(spark, feed, max_files_per_trigger=1, recursive=True)
+        assert run_to_end(sj.segment_stream, lines, root) == 2
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_segment_stream_single_batch_equals_table(spark, small_dir, tmp_path):
     root = str(tmp_path / "seg")
     run_windowed_to_end(spark, sj.segment_stream, small_dir, root)

@@ -17,6 +17,17 @@ def test_job_rerun_changes_nothing(spark, small_dir, tmp_path):
     assert rejects.count() == rejects.select("seq").distinct().count() > 0
 
 
+def test_command_line_takes_a_fence(spark, small_dir, tmp_path):
+    out = str(tmp_path / "fenced")
+    jobs.main(["daily_trajectory", "--input", f"{small_dir}/gps_lines.parquet", "--output", out, "--fence", "114.2,114.3,30.5,30.6"])
+    got = tb.read_table(spark, tb.DAILY_TRAJECTORY_TABLE, f"{out}/daily_trajectory_table")
+    whole = jobs.daily_trajectory_job(spark, f"{small_dir}/gps_lines.parquet", str(tmp_path / "whole"))
+    inside = "lon BETWEEN 114.2 AND 114.3 AND lat BETWEEN 30.5 AND 30.6"
+    assert got.filter(f"NOT ({inside})").isEmpty()
+    # Fixes of one taxi in the same second share a key, so the fence may let another of them win.
+    assert got.count() >= whole.filter(inside).count() > 0
+
+
 def test_write_modes(spark, small_dir, tmp_path):
     from cabtrail.operators.fences import geofence_open
     from cabtrail.operators.ingest import ingest_points

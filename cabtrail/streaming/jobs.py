@@ -271,6 +271,16 @@ def read_stream_table(spark: SparkSession, spec: tb.TableSpec, path: str) -> Dat
     return tb.read_table(spark, spec, path, resolve=True)
 
 
+def compact_stream_table(spark: SparkSession, spec: tb.TableSpec, source: str, target: str) -> DataFrame:
+    """Fold the micro-batch folders of a streamed table into a new table with one row per key.
+
+    The source stays as it is and its stream may run on; the new table holds what was stored
+    when the compaction began. Readers then need no ``resolve``.
+    """
+    tb.write_table(read_stream_table(spark, spec, source), spec, target, mode="errorifexists")
+    return tb.read_table(spark, spec, target)
+
+
 STREAMS = {
     "lines": store_lines,
     "point_archive": point_archive_stream,

@@ -123,6 +123,8 @@ def test_command_line_runs_a_stream(spark, small_dir, tmp_path):
     sj.main(["cell_minute_index", "--folder", feed, "--output", out, "--checkpoint", f"{out}/_ck", "--once"])
     got = sj.read_stream_table(spark, tb.CELL_MINUTE_TABLE, f"{out}/cell_minute_table")
     assert spark_rows(got) == spark_rows(catalog.cell_minute_table(spark, small_dir))
+    compacted = sj.compact_stream_table(spark, tb.CELL_MINUTE_TABLE, f"{out}/cell_minute_table", f"{out}/compacted")
+    assert spark_rows(compacted) == spark_rows(got)
 
 
 def test_streams_quarantine_bad_lines(spark, small_dir):

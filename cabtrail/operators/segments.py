@@ -9,7 +9,7 @@ the same window has one segment there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrail.functions.timekeys import HALF_HOUR_MS, segment_code
@@ -17,6 +17,7 @@ from cabtrail.operators.sequence import position, time_chunk
 from cabtrail.schemas import SEGMENT_POINT
 
 SEGMENT_KEY = ["code", "taxi_id"]
+EARTH_RADIUS_M = 6_371_000
 
 
 def with_code(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:
@@ -77,3 +78,24 @@ def segment_wide_rows(segment_table: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("n_taxis"),
                  F.sum("n_points").cast("long").alias("n_points"))
             .select("code", "n_taxis", "n_points", "taxis"))
+
+
+def speed_profile(segment_points: DataFrame, max_kmh: float = 200.0) -> DataFrame:
+    """Per segment: distance, mean and greatest speed between fixes, and the fixes that jump.
+
+    Takes rows of :func:`segment_points`. ``jumps`` lists the ``seq`` of every point farther from
+    the one before than ``max_kmh`` allows in their time. Speeds are null where no time passes.
+    """
+    order = Window.partitionBy(*SEGMENT_KEY).orderBy("pos")
+    before = lambda c: F.lag(c).over(order)
+    half = lambda c: F.pow(F.sin(F.radians(F.col(c) - before(c)) / 2), 2)
+    across = half("lat") + F.cos(F.radians("lat")) * F.cos(F.radians(before("lat"))) * half("lon")
+    steps = segment_points.select(*SEGMENT_KEY, "pos", "seq", "utc", (F.col("utc") - before("utc")).alias("ms"),
+                                  (2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(across > 1, 1.0).otherwise(across)))).alias("m"))
+    kmh = lambda m, ms: F.when(ms > 0, m * 3600 / ms)
+    jump = F.when(F.col("m") * 3600 > max_kmh * F.col("ms"), F.struct("pos", "seq"))
+    return (steps.groupBy(*SEGMENT_KEY)
+            .agg(F.coalesce(F.sum("m"), F.lit(0.0)).alias("distance_m"), (F.max("utc") - F.min("utc")).alias("ms"),
+                 F.max(kmh(F.col("m"), F.col("ms"))).alias("max_kmh"), F.sort_array(F.collect_list(jump)).alias("jumps"))
+            .select(*SEGMENT_KEY, "distance_m", kmh(F.col("distance_m"), F.col("ms")).alias("mean_kmh"), "max_kmh",
+                    F.transform("jumps", lambda j: j.seq).alias("jumps")))

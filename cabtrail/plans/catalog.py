@@ -26,7 +26,7 @@ from cabtrail.operators.occupancy import (occupancy_changes as changes_of, occup
 from cabtrail.operators.sampling import first_per_key as first_of_key
 from cabtrail.operators.sampling import first_per_window as first_of_window
 from cabtrail.operators.sampling import simple_points as slim_points
-from cabtrail.operators.segments import segment_points, segment_rows
+from cabtrail.operators.segments import segment_points, segment_rows, speed_profile
 from cabtrail.operators.segments import segment_summary as summary_of
 from cabtrail.operators.segments import segment_wide_rows as wide_rows_of
 from cabtrail.operators.versions import (archive_occupancy_changes as archive_changes_of,
@@ -156,6 +156,11 @@ def segments(spark, data_dir):
     return segment_points(_open_points(spark, data_dir))
 
 
+def segment_speed_profile(spark, data_dir):
+    """How far and how fast did each taxi go in each segment, and which fixes jump?"""
+    return speed_profile(segments(spark, data_dir))
+
+
 def segment_summary(spark, data_dir):
     return summary_of(geofence_open(ingest_points_with_cell(_raw_lines(spark, data_dir))))
 

@@ -174,11 +174,14 @@ def _count(blocks: pa.Table) -> pa.Table:
 
 
 def _gather(blocks: pa.Table) -> pa.Table:
-    """Of one slice, the sets with enough shared shingles to be similar to another set."""
+    """Of one slice, the sets with enough shared shingles to be similar to another set.
+
+    Slices that hold the same sets in the same order have one name and equal blocks, which count once.
+    """
     rows = blocks.to_pylist()
     head = next(r for r in rows if r["keys"] is not None)
     keys, lengths = np.frombuffer(head["keys"], np.int64), np.frombuffer(head["sizes"], "<u4").astype(np.int64)
-    parts = [r for r in rows if r["keys"] is None]
+    parts = list({(r["part"], r["range"]): r for r in rows if r["keys"] is None}.values())
     shingles = np.concatenate([np.zeros(0, np.uint64), *(
         _unpacked(r["shingles"]) | np.uint64(r["range"] << REST_BITS) for r in parts)]).view(np.int64)
     ranks = np.concatenate([np.zeros(0, np.uint8), *(np.frombuffer(r["ranks"], np.uint8) for r in parts)])

@@ -43,3 +43,12 @@ def test_one_row_stays_of_repeated_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f"), (3, "p q r"), (3, "other words here"), (None, "x y z"), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(str, map(tuple, one_of_each_group(docs).collect()))) == sorted(map(str, [rows[0], *rows[3:]]))
+
+
+def test_copies_that_fill_whole_partitions_keep_their_links(spark):
+    # Made-up nested texts of 100, 85 and 70 shingles: only neighbours are similar. Every row is a partition.
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words[:n]) for n, copies in ((104, 5), (89, 4), (74, 1)) for _ in range(copies)]
+    rows = spark.sparkContext.parallelize(list(enumerate(texts)), len(texts))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, 0) for i in range(len(texts))]

@@ -23,9 +23,6 @@ TOPICS = {
 }
 #: Fitting ends at this relative error, when a turn changes the error by less, or after so many turns.
 TOLERANCE, TURNS = 1e-3, 20
-#: Factors are trimmed at this multiple of the mean, as survey weights are: otherwise one rare
-#: and much wanted combination would shrink the whole sample.
-MOST_WANTED = 2.0
 
 
 def topic_of(text: Column) -> Column:
@@ -88,7 +85,8 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.7) -> DataFrame:
     """Per document: source, language, topic, tokens, the probability to keep it, and whether it is kept.
 
     Tokens are words, at least one a document. Target shares are tempered by ``power``.
-    Combinations wanted ``MOST_WANTED`` times as much as the mean, or more, are kept whole.
+    The most wanted combination is kept whole and sets the rate of all others, since trimmed
+    factors would miss the shares; the rarer it is, the smaller the sample.
     A null source, language or text counts as a group of its own. The draw depends on the
     id alone, so it is the same in every run.
     """
@@ -102,9 +100,8 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.7) -> DataFrame:
     shares = [_shares(tempered(cells, c, power), c) for c in ("lang", "topic")]
     raked_factors(cells, tempered(cells, "source", power), *shares).write.parquet(f"{folder}/factors")
     factors = spark.read.parquet(f"{folder}/factors")
-    total = factors.agg(F.sum("tokens")).first()[0] or 1
-    wanted = F.least(F.col("factor") * total / MOST_WANTED, F.lit(1.0))
-    rates = factors.select("source", "lang", "topic", wanted.alias("probability"))
+    most = factors.agg(F.max("factor")).first()[0] or 1.0
+    rates = factors.select("source", "lang", "topic", (F.col("factor") / most).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 40)) / float(1 << 40)
     return listed.join(rates, ["source", "lang", "topic"]).withColumn("kept", draw < F.col("probability")).select(
         "doc_id", "source", "lang", "topic", "tokens", "probability", "kept")

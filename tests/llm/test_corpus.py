@@ -34,6 +34,22 @@ def test_mixing_tempers_a_hot_source(spark):
     assert mixing_probabilities(docs.limit(0)).count() == 0
 
 
+def test_kept_tokens_meet_the_target_shares(spark):
+    # Made-up texts; rare languages and topics meet in combinations that are wanted far above the mean.
+    rows = [(i, "in 1999 it was" if i % 20 == 0 else "some plain words here", "de" if i % 11 == 0 else "en", "hot" if i % 3 else "rare")
+            for i in range(6600)]
+    found = mixing_probabilities(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    expected = sum(r.tokens * r.probability for r in found)
+    for column in ("source", "lang", "topic"):
+        tokens, kept = defaultdict(int), defaultdict(float)
+        for r in found:
+            tokens[r[column]] += r.tokens
+            kept[r[column]] += r.tokens * r.probability
+        total = sum(n**0.7 for n in tokens.values())
+        assert all(abs(kept[k] / expected - n**0.7 / total) < 0.002 for k, n in tokens.items()), column
+    assert max(r.probability for r in found) == 1
+
+
 def test_snapshots_collapse_to_the_longest_conversation(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "yes")]

@@ -4,7 +4,8 @@ Examples are TF-IDF vectors over terms that mark the positive label. The nearest
 cosine come from an inverted index whose lists are cut into blocks of examples: a block
 whose largest weights cannot beat the neighbours found so far is never opened. Neighbours
 vote by their cosine against a constant vote of the background rate, so a score reads as
-the share of positive labels among such texts.
+the share of positive labels among such texts. A vote shrinks as the two texts differ in
+marking terms per word, so one chance mark in a long text counts little.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ MIN_SHARE = 0.5
 MIN_ASSOCIATION = 20.0
 NEIGHBOURS = 15
 BLOCK = 64
-#: Scores that a worker remembers, each with its evidence.
+#: Searches that a worker remembers, each with the neighbours found.
 MEMO_ENTRIES = 10_000
 TERM = re.compile(r"\w+")
 
@@ -44,21 +45,25 @@ class ExampleIndex:
     """Finds the examples nearest to a text.
 
     ``examples`` are ``(id, label, {term: count})`` over the chosen terms only; those
-    without any of them set the background rate.
+    without any of them set the background rate. ``words`` has the number of all words of
+    each example; without it, they are taken to hold nothing but their terms.
     """
 
-    def __init__(self, examples: list[tuple[int, int, dict[str, int]]]):
-        held = sorted((e for e in examples if e[2]), key=lambda e: (min(e[2]), e[0]))  # like terms share blocks
+    def __init__(self, examples: list[tuple[int, int, dict[str, int]]], words: list[int] | None = None):
+        marks = [sum(terms.values()) for _, _, terms in examples]
+        held = sorted(((*e, m / n) for e, m, n in zip(examples, marks, words or marks) if e[2]),
+                      key=lambda e: (min(e[2]), e[0]))  # like terms share blocks
         blank = [label for _, label, terms in examples if not terms]
         self.background = (sum(blank) + 0.5) / (len(blank) + 10)
-        found = Counter(t for _, _, terms in held for t in terms)
+        found = Counter(t for _, _, terms, _ in held for t in terms)
         self.terms = {t: i for i, t in enumerate(sorted(found))}
         self.idf = np.array([np.log((1 + len(examples)) / (1 + found[t])) + 1 for t in self.terms])
         self.ids = np.array([e[0] for e in held], dtype=np.int64)
         self.labels = np.array([e[1] for e in held], dtype=np.float64)
+        self.marks_per_word = np.array([e[3] for e in held], dtype=np.float64)
         self.blocks = -(-len(held) // BLOCK)
         lists: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        for row, (_, _, terms) in enumerate(held):
+        for row, (_, _, terms, _) in enumerate(held):
             for term, weight in zip(*self.vector(terms)):
                 lists[term].append((row, weight))
         self.rows = [np.array([r for r, _ in x], dtype=np.int64) for x in lists]
@@ -67,7 +72,7 @@ class ExampleIndex:
         self.largest = np.zeros((len(lists), self.blocks))
         for term, (rows, weights) in enumerate(zip(self.rows, self.weights)):
             np.maximum.at(self.largest[term], rows // BLOCK, weights)
-        self.memo: dict[tuple, tuple[float, list[int]]] = {}
+        self.memo: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of unit length."""
@@ -95,16 +100,20 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The share of positive labels among texts like this, and the ids that show it."""
-        counts = {t: n for t, n in term_counts(text).items() if t in self.terms}
+        words = term_counts(text)
+        counts = {t: n for t, n in words.items() if t in self.terms}
+        if not counts:
+            return float(self.background), []
         key = tuple(sorted(counts.items()))
         if key not in self.memo:
             if len(self.memo) >= MEMO_ENTRIES:
                 self.memo.clear()
-            rows, cosines = self.nearest(*self.vector(counts)) if counts else (np.zeros(0, dtype=np.int64), np.zeros(0))
-            votes = cosines**2
-            share = (votes @ self.labels[rows] + self.background) / (votes.sum() + 1)
-            self.memo[key] = float(min(1.0, share)), self.ids[rows].tolist()
-        return self.memo[key]
+            self.memo[key] = self.nearest(*self.vector(counts))
+        rows, cosines = self.memo[key]
+        own, theirs = sum(counts.values()) / words.total(), self.marks_per_word[rows]
+        votes = cosines**2 * np.minimum(own, theirs) / np.maximum(own, theirs)
+        share = (votes @ self.labels[rows] + self.background) / (votes.sum() + 1)
+        return float(min(1.0, share)), self.ids[rows].tolist()
 
 
 def _association(both: Column, term: Column, positive: float, total: float) -> Column:
@@ -143,7 +152,9 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
                .withColumn("ratio", _association(F.col("both"), F.col("n"), float(totals[1]), float(totals[0]))))
     terms = [r.term for r in counted.filter(F.col("ratio") >= MIN_ASSOCIATION).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()]
     marked = F.map_filter("terms", lambda term, _: term.isin(terms) if terms else F.lit(False))
-    return ExampleIndex([(r[0], r[1], r[2]) for r in examples.select("doc_id", "label", marked).collect()])
+    words = F.aggregate(F.map_values("terms"), F.lit(0).cast("long"), lambda total, n: total + n)
+    rows = examples.select("doc_id", "label", marked, words).collect()
+    return ExampleIndex([(r[0], r[1], r[2]) for r in rows], [r[3] for r in rows])
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:

@@ -54,6 +54,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity_report(docs, label_rows.limit(0)).filter("predicted = 1").count() == 0
 
 
+def test_a_chance_mark_in_a_long_text_counts_little(spark):
+    rows, labels = made_up_docs(1200)
+    # Made-up long texts of common words with one made-up insult each.
+    rows += [(3000 + i, "the of and that " * 1000 + insult, "en", "s") for i, insult in enumerate(["blorp", "snarg"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    found = {r.doc_id: r for r in toxicity_report(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
+    assert all(found[i].evidence and not found[i].predicted for i in (3000, 3001))
+    assert all(found[i].predicted for i, toxic in labels if toxic)
+
+
 def test_language_on_held_out_documents(spark):
     rows = made_up_docs(900)[0]
     truth = {r[0]: r[2] for r in rows}

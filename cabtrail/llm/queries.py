@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrail.llm import (byte_encoding, chat, jaccard_join, language_id, mixing, quality, secrets, token_counts,
-                          toxicity, vector_search)
+from cabtrail.llm import (byte_encoding, chat, collocations, jaccard_join, language_id, manifest, mixing, page_text, quality,
+                          secrets, token_counts, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,18 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best partners of every twentieth embedding among all others."""
     return vector_search.nearest_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, tested on every second one with its line ends taken out."""
+    return manifest.verified_manifest(_table(spark, data_dir, "documents"), manifest.without_line_ends())
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.page_texts(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together beyond chance."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 SLICE_CHARS = 16_000_000
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut a batch into row ranges of at most SLICE_CHARS bytes, so memory stays bounded."""
+def slices(texts: pa.Array, most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Cut a batch into row ranges of at most ``most`` bytes, so memory stays bounded."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = held = 0
     for row, size in enumerate(sizes):
-        if held and held + size > SLICE_CHARS:
+        if held and held + size > most:
             yield start, row
             start, held = row, 0
         held += size

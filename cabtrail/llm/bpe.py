@@ -8,6 +8,7 @@ Tokens are ``str``. Byte-level vocabularies use Latin-1, one character a byte.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import ahocorasick
 
@@ -17,6 +18,24 @@ MEMO_ENTRIES = 200_000
 Edge = list[tuple[str, float]]
 
 
+class Memo(dict):
+    """Results of ``compute`` by argument. Those not asked for while ``size`` new ones came are forgotten."""
+
+    def __init__(self, compute: Callable, size: int = MEMO_ENTRIES // 2):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.size:
+            self.older = self.copy()
+            self.clear()
+        self[key] = found
+        return found
+
+
 class MergeTable:
     """Ranked tokens (a lower rank merges first) with memoised border checks."""
 
@@ -95,30 +114,36 @@ class MergeTable:
         """
         if text in self.ranks and self.reachable(text):
             return [text]
-        at: list[list[int]] = [[] for _ in text]
-        for end, size in self.finder.iter(text):
-            at[end - size + 1].append(size)  # shortest first, since ends ascend
+        greedy, before = [text[end - size + 1:end + 1] for end, size in self.finder.iter_long(text)], None
+        for token in greedy:
+            if not (self.reachable(token) if before is None else self.compatible(before, token)):
+                break
+            before = token
+        else:  # the longest match everywhere, which is right for about half of all words
+            if sum(map(len, greedy)) == len(text):
+                return greedy
+        longest = {end - size: size for end, size in self.finder.iter(text)}  # ends ascend, so the longest stays
+        ranks, pairs, before = self.ranks, self._pairs, None
         out: list[str] = []
-        dead, start, size = set(), 0, len(text)
-        options = at[0]
-        stack: list[list[int]] = []
-        while start < size:
-            while options:
-                token = text[start:start + options.pop()]
-                end = start + len(token)
-                if end not in dead and (self.compatible(out[-1], token) if out
-                                        else self.reachable(token)):
-                    out.append(token)
-                    stack.append(options)
-                    start = end
-                    options = list(at[start]) if start < size else []
-                    break
-            else:
-                if not out:
-                    raise ValueError("a character of the text is not in the vocabulary")
+        dead, start, size = set(), 0, longest.get(-1, 0)
+        while start < len(text):
+            while size:
+                end = start + size
+                token = text[start:end]
+                if token in ranks and end not in dead:
+                    fits = pairs.get((before, token)) if out else self.reachable(token)
+                    if self.compatible(before, token) if fits is None else fits:
+                        break
+                size -= 1
+            if size:
+                out.append(token)
+                start, size, before = end, longest.get(end - 1, 0), token
+            elif out:
                 dead.add(start)
-                start -= len(out.pop())
-                options = stack.pop()
+                size = len(out.pop())
+                start, size, before = start - size, size - 1, out[-1] if out else None
+            else:
+                raise ValueError("a character of the text is not in the vocabulary")
         return out
 
     def prefix_tokens(self, text: str) -> tuple[list[int], list[str | None]]:

@@ -10,16 +10,17 @@ from __future__ import annotations
 import base64
 import functools
 import re
+from array import array
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabtrail.llm.batches import with_columns
-from cabtrail.llm.bpe import MEMO_ENTRIES, MergeTable
+from cabtrail.llm.bpe import Memo, MergeTable
 
 #: Splits a text before encoding: contractions, then letters, digits or symbols with a
 #: blank before them, then white space. Part of the vocabulary's definition.
@@ -38,26 +39,21 @@ class ByteEncoder:
         ranks = read_ranks(rank_file)
         self.ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.table = MergeTable(self.ids)
-        self.split = regex.compile(split)
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.split, self.plain = regex.compile(split), split == SPLIT
+        self.pieces = Memo(self._piece)
+        self.words = Memo(self._word)
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= MEMO_ENTRIES:
-            self.pieces.clear()
         tokens = self.table.encode(piece.encode("utf-8").decode("latin-1"))
-        found = self.pieces[piece] = np.array([self.ids[t] for t in tokens], dtype=np.int32).tobytes()
-        return found
+        return array("i", [self.ids[t] for t in tokens]).tobytes()
 
     def _text(self, text: str) -> bytes:
-        get = self.pieces.get
-        return b"".join([get(p) or self._piece(p) for p in self.split.findall(text)])
+        pieces = self.pieces
+        return b"".join([pieces[p] for p in self.split.findall(text)])
 
     def _word(self, word: str) -> bytes:
-        if len(self.words) >= MEMO_ENTRIES // 2:
-            self.words.clear()
-        found = self.words[word] = self._text(" " + word)
-        return found
+        """A word with the blank before it. Letters alone are always one match of the split pattern."""
+        return self._piece(" " + word) if self.plain and word.isalpha() else self._text(" " + word)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers in a row.
@@ -68,8 +64,8 @@ class ByteEncoder:
         if not text or text[0] == " " or text[-1] == " " or WIDE_SPACE.search(text):
             return self._text(text)
         first, *words = text.split(" ")
-        get = self.words.get
-        return self._text(first) + b"".join([get(w) or self._word(w) for w in words])
+        known = self.words
+        return self._text(first) + b"".join([known[w] for w in words])
 
 
 @functools.lru_cache(maxsize=2)
@@ -123,9 +119,26 @@ def with_decoded_bytes(encoded: DataFrame, rank_file: bytes, ids_col: str = "tok
 
 
 def encoding_round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
-    """Per document: its token count and digests of its ids and of the bytes they decode to."""
-    encoded = with_token_ids(docs.select("doc_id", "text"), rank_file).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"), "token_ids")
-    return with_decoded_bytes(encoded, rank_file).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Per document: its token count and digests of its ids and of the bytes they decode to.
+
+    Ids are digested where they are made, so that they never leave their task.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    def compute():
+        encoder, tokens = ByteEncoder(shared.value), token_bytes(shared.value)
+        names = np.array([str(i) for i in range(len(tokens))], dtype=object)
+
+        def each(texts: pa.Array) -> list[pa.Array]:
+            counts, of_ids, of_bytes = [], [], []
+            for text in texts.to_pylist():
+                ids = np.frombuffer(encoder.encode(text or ""), np.int32)
+                counts.append(len(ids))
+                of_ids.append(sha256(" ".join(names[ids]).encode()).hexdigest())
+                of_bytes.append(sha256(b"".join(tokens[ids])).hexdigest())
+            return [pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_bytes)]
+
+        return each
+
+    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())]
+    return with_columns(docs.select("doc_id", "text"), "text", fields, compute).drop("text")

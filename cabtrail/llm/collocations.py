@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,10 @@ MIN_COUNT = 100
 BEST = 2000
 #: Side of a tile of the pair table; a tile is counted by address if it has a pair for every 16 cells.
 TILE, CELLS_PER_PAIR = 1024, 16
-#: Bits of the map of frequent phrases (8 MB), whatever the size of the corpus.
-MAP_BITS = 26
+#: The map of frequent phrases has 2**25 bits (4 MB), whatever the size of the corpus.
+MAP_BITS = 25
+#: Bytes of text in a row of the encoded corpus at most, unless a single text is longer.
+RUN_BYTES = 2_000_000
 UNKNOWN = "und"
 #: Ends a piece of text. No word can hold it, since it is a separator itself.
 BREAK = "\n"
@@ -46,7 +49,7 @@ def word_runs(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch.column(1)):
+            for start, end in slices(batch.column(1), RUN_BYTES):
                 lang, text = batch.slice(start, end - start).columns
                 for language in pc.unique(lang):
                     words, ids = _encoded(text.filter(pc.equal(lang, language)))
@@ -97,11 +100,11 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*first, at[places]]), np.concatenate([*counts, table]), which
 
 
-def phrase_hash(word_hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the phrases of ``size`` words that begin at ``first``."""
-    found = np.full(len(first), size, np.uint64)
+def phrase_hash(word_hashes: np.ndarray, ids: np.ndarray, first: np.ndarray, size: int, seed: np.uint64) -> np.ndarray:
+    """Hashes of the phrases of ``size`` words that begin at ``first`` in ``ids``."""
+    found = np.full(len(first), seed + np.uint64(size), np.uint64)
     for step in range(size):
-        found = (found ^ word_hashes[first + step]) * np.uint64(0x9E3779B97F4A7C15)
+        found = (found ^ word_hashes[ids[first + step] - 1]) * np.uint64(0x9E3779B97F4A7C15)
         found ^= found >> np.uint64(29)
     return found
 
@@ -117,15 +120,15 @@ def phrases(lang: str, words: pa.Array, ids: np.ndarray, maps: list[np.ndarray])
     A phrase is looked at only if ``maps`` mark both phrases that are one word shorter; so sizes
     go up to one more than there are maps.
     """
-    hashes = np.concatenate([[0], pd.util.hash_array(np.asarray([f"{lang}\n{w}" for w in words.to_pylist()], dtype=object), categorize=False)]).astype(np.uint64)
-    by_place = hashes[ids]
+    hash_of = lambda texts: pd.util.hash_array(np.asarray(texts, dtype=object), categorize=False)
+    hashes, seed = hash_of(words.to_pylist()), hash_of([lang])[0] >> np.uint64(1)
     starts = np.flatnonzero(ids)
     counts = np.bincount(ids, minlength=len(words) + 1)[1:]
     first = np.empty(len(words), np.int64)
     first[ids[starts[::-1]] - 1] = starts[::-1]
     which = ids[starts].astype(np.int64) - 1
     for size in range(1, len(maps) + 2):
-        found = phrase_hash(by_place, first, size)
+        found = phrase_hash(hashes, ids, first, size, seed)
         yield size, first, counts, found
         if size > len(maps):
             return
@@ -146,11 +149,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np
             yield batch["lang"][row].as_py(), batch["words"][row].values, np.frombuffer(batch["ids"][row].as_buffer(), np.int32)
 
 
-def _frequent_map(runs: DataFrame, maps: list[np.ndarray], min_count: int) -> np.ndarray:
+def _frequent_map(runs: DataFrame, maps: list[Broadcast], min_count: int) -> np.ndarray:
     """Marks the phrases one word longer than the last map's that may have ``min_count`` occurrences."""
     def run(batches):
         for lang, words, ids in _runs(batches):
-            *_, (_, _, counts, hashes) = phrases(lang, words, ids, maps)
+            *_, (_, _, counts, hashes) = phrases(lang, words, ids, [m.value for m in maps])
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
 
     frequent = runs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
@@ -165,16 +168,15 @@ def _frequent_map(runs: DataFrame, maps: list[np.ndarray], min_count: int) -> np
 
 def phrase_counts(runs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang, phrase, size, n``: every phrase of up to ``max_words`` words with at least ``min_count`` occurrences."""
-    maps: list[np.ndarray] = []
-    context = runs.sparkSession.sparkContext
+    maps: list[Broadcast] = []
     for _ in range(max_words):
-        maps.append(_frequent_map(runs, maps, min_count))
-    shared = context.broadcast(maps)
+        maps.append(runs.sparkSession.sparkContext.broadcast(_frequent_map(runs, maps, min_count)))
 
     def run(batches):
+        bits = [m.value for m in maps]
         for lang, words, ids in _runs(batches):
-            for size, first, counts, hashes in phrases(lang, words, ids, shared.value[:-1]):
-                kept = is_marked(hashes, shared.value[size - 1])
+            for size, first, counts, hashes in phrases(lang, words, ids, bits[:-1]):
+                kept = is_marked(hashes, bits[size - 1])
                 texts = [words.take(pa.array(ids[first[kept] + step] - 1)) for step in range(size)]
                 text = pc.binary_join_element_wise(*texts, " ") if size > 1 else texts[0]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text), pa.string()), text, pa.array(np.full(len(text), size, np.int32)),

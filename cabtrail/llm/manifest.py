@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from cabtrail.session import run_dir
 
 FAN_OUT = 3
-#: Levels that one task builds at once: a block has 3**9 = 19,683 leaves at most.
-BLOCK_LEVELS = 9
+#: Levels that one task builds at once: a block has 3**7 = 2,187 leaves at most.
+BLOCK_LEVELS = 7
 #: What a leaf covers, in this order.
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 

@@ -1,8 +1,8 @@
 """Samples documents so that sources, languages and topics get the token shares asked for.
 
 Iterative proportional fitting finds one factor for every source, language and topic, so
-that the reweighted tokens meet all three marginals at once. A document is then kept with a
-probability in proportion to its three factors.
+that the kept tokens meet all three marginals at once. A document is then kept with a
+probability in proportion to its three factors, and never more than once.
 """
 
 from __future__ import annotations
@@ -21,72 +21,67 @@ TOPICS = {
     "contact": r"[A-Za-z0-9._-]@[A-Za-z0-9-]+\.[A-Za-z]|\+\d{1,3} ?\(",
     "figures": r"[0-9]{3}",
 }
-#: Fitting ends at this relative error, when a turn changes the error by less, or after so many turns.
-TOLERANCE, TURNS = 1e-3, 20
+GROUPS = ["source", "lang", "topic"]
+#: Fitting ends when no share is farther off than this, when a turn changes that by less than a tenth of it, or after so many turns.
+TOLERANCE, TURNS = 2e-3, 12
 
 
 def topic_of(text: Column) -> Column:
     return reduce(lambda seen, t: seen.when(text.rlike(TOPICS[t]), t), TOPICS, F.when(text.isNull(), "prose")).otherwise("prose")
 
 
-def tempered(cells: DataFrame, column: str, power: float) -> DataFrame:
-    """Target shares in proportion to ``tokens ** power``: below 1, large groups give way to small ones."""
-    return cells.groupBy(column).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
+def group_targets(cells: DataFrame, column: str, power: float, budget: float) -> DataFrame:
+    """Tokens that each group should have in a sample of ``budget`` tokens: in proportion to ``tokens ** power``.
 
-
-def _shares(targets: DataFrame, column: str) -> dict[str, float]:
-    rows = {r[0]: float(r[1]) for r in targets.select(column, "target").collect()}
-    total = sum(rows.values())
-    return {name: value / total for name, value in rows.items()}
-
-
-def _factor(column: str, factors: dict[str, float]) -> Column:
-    return F.element_at(F.create_map(*[F.lit(x) for pair in factors.items() for x in pair]), F.col(column)) if factors else F.lit(1.0)
-
-
-def raked_factors(cells: DataFrame, source_targets: DataFrame, languages: dict[str, float], topics: dict[str, float]) -> DataFrame:
-    """``cells`` with ``factor``, at which tokens times factor meet all three sets of shares.
-
-    ``cells`` has ``source, lang, topic, tokens``, one row for each combination. Sources may
-    be many, so their factors stay in Spark; a turn sends only sums by language and topic,
-    both short lists, to the driver. Where no factors can meet all shares, because
-    combinations are missing, the last turn's are as near as fitting comes.
+    No group can give more than it has. A group too small for its part is taken whole, and
+    what it lacks is shared among the others.
+    """
+    groups = cells.groupBy(column).agg(F.sum("tokens").cast("double").alias("held"))
+    part = F.pow("held", F.lit(power))
+    rate, whole = 0.0, -1
+    while True:
+        taken = part * rate >= F.col("held") if rate else F.lit(False)
+        sums = groups.agg(F.count(F.when(taken, 1)).alias("whole"), F.sum(F.when(taken, F.col("held"))).alias("given"),
+                          F.sum(F.when(~taken, part)).alias("parts")).first()
+        if sums.whole == whole or not sums.parts:
+            return groups.select(column, F.least("held", part * rate).alias("target"))
+        rate, whole = (budget - (sums.given or 0.0)) / sums.parts, sums.whole
+
+
+def fitted_rates(cells: DataFrame, targets: dict[str, DataFrame], budget: float, folder: str) -> DataFrame:
+    """``cells`` with ``rate``, the share of its tokens to keep, so that all ``targets`` are met at once.
+
+    ``cells`` has one row for each combination of the columns in ``targets``, and ``tokens``.
+    Each turn scales the rates of every group in each column to its target. No rate exceeds 1: a
+    cell at its bound stays whole, and the next turns raise the others instead. Where missing
+    combinations rule out that all targets are met, the last turn is as near as fitting comes.
     """
-    total = source_targets.agg(F.sum("target")).first()[0]
-    sources = source_targets.select("source", (F.col("target") / total).alias("share"))
-    wide = cells.join(sources, "source")
-    by_lang, by_topic = dict.fromkeys(languages, 1.0), dict.fromkeys(topics, 1.0)
-    before = float("inf")
-    for _ in range(TURNS):
-        weight = F.col("tokens") * _factor("lang", by_lang) * _factor("topic", by_topic)
-        fitted = wide.withColumn("w", weight).join(wide.groupBy("source").agg(F.sum(weight).alias("of_source")), "source")
-        table = fitted.groupBy("lang", "topic").agg(F.sum(F.col("share") * F.col("w") / F.col("of_source")).alias("w")).collect()
-        error = 0.0
-        for at, shares, factors in ((0, languages, by_lang), (1, topics, by_topic)):
-            sums = dict.fromkeys(shares, 0.0)
-            for row in table:
-                # ``now`` carries what this turn has changed already.
-                now = row.w * (by_lang[row.lang] / old_lang[row.lang] if at else 1.0)
-                sums[row[at]] += now
-            old_lang = dict(by_lang)
-            for name, share in shares.items():
-                if sums[name]:
-                    error = max(error, abs(sums[name] / share - 1))
-                    factors[name] *= share / sums[name]
-        if error < TOLERANCE or abs(before - error) < TOLERANCE:
+    spark, before = cells.sparkSession, float("inf")
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    table = cells.withColumn("rate", F.lit(budget / total))
+    kept = F.col("tokens") * F.least(F.col("rate"), F.lit(1.0))
+    for turn in range(TURNS):
+        table = table.withColumn("off", F.lit(0.0))
+        for column, wanted in targets.items():
+            now = table.groupBy(column).agg(F.sum(kept).alias("now"))
+            table = table.join(wanted.join(now, column), column).withColumn("scale", F.col("target") / F.col("now"))
+            table = table.withColumn("rate", F.col("rate") * F.col("scale")).withColumn(
+                "off", F.greatest("off", F.abs(F.col("scale") - 1))).drop("target", "now", "scale")
+        table.write.parquet(f"{folder}/{turn}")
+        table = spark.read.parquet(f"{folder}/{turn}")
+        error = table.agg(F.max("off")).first()[0] or 0.0
+        table = table.drop("off")
+        if error < TOLERANCE or before - error < error / 10:
             break
         before = error
-    weight = F.col("tokens") * _factor("lang", by_lang) * _factor("topic", by_topic)
-    of_source = wide.groupBy("source").agg(F.sum(weight).alias("of_source"))
-    return wide.join(of_source, "source").withColumn("factor", F.col("share") * weight / F.col("of_source") / F.col("tokens"))
+    return table.withColumn("rate", F.least("rate", F.lit(1.0)))
 
 
-def mixing_probabilities(docs: DataFrame, power: float = 0.7) -> DataFrame:
+def mixing_probabilities(docs: DataFrame, power: float = 0.7, keep: float = 0.25) -> DataFrame:
     """Per document: source, language, topic, tokens, the probability to keep it, and whether it is kept.
 
-    Tokens are words, at least one a document. Target shares are tempered by ``power``.
-    The most wanted combination is kept whole and sets the rate of all others, since trimmed
-    factors would miss the shares; the rarer it is, the smaller the sample.
+    Tokens are words, at least one a document. The sample holds the share ``keep`` of all tokens.
+    Target shares are tempered by ``power``, which gives small groups more than their part.
     A null source, language or text counts as a group of its own. The draw depends on the
     id alone, so it is the same in every run.
     """
@@ -95,19 +90,16 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.7) -> DataFrame:
     (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("lang"),
                  topic_of(F.col("text")).alias("topic"), words.cast("long").alias("tokens")).write.parquet(f"{folder}/documents"))
     listed = spark.read.parquet(f"{folder}/documents")
-    listed.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")).write.parquet(f"{folder}/cells")
+    listed.groupBy(*GROUPS).agg(F.sum("tokens").alias("tokens")).write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")
-    shares = [_shares(tempered(cells, c, power), c) for c in ("lang", "topic")]
-    raked_factors(cells, tempered(cells, "source", power), *shares).write.parquet(f"{folder}/factors")
-    factors = spark.read.parquet(f"{folder}/factors")
-    most = factors.agg(F.max("factor")).first()[0] or 1.0
-    rates = factors.select("source", "lang", "topic", (F.col("factor") / most).alias("probability"))
+    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    rates = fitted_rates(cells, {c: group_targets(cells, c, power, budget) for c in GROUPS}, budget, f"{folder}/turns")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 40)) / float(1 << 40)
-    return listed.join(rates, ["source", "lang", "topic"]).withColumn("kept", draw < F.col("probability")).select(
-        "doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+    return listed.join(rates.select(*GROUPS, F.col("rate").alias("probability")), GROUPS).withColumn("kept", draw < F.col("probability")).select(
+        "doc_id", *GROUPS, "tokens", "probability", "kept")
 
 
-def mixed(docs: DataFrame, power: float = 0.7) -> DataFrame:
+def mixed(docs: DataFrame, power: float = 0.7, keep: float = 0.25) -> DataFrame:
     """The sampled documents with all their columns. Rows that share an id, or have none, stay if any of them does."""
-    kept = mixing_probabilities(docs, power).filter("kept").select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("__kept")), "left_semi")
+    kept = mixing_probabilities(docs, power, keep).filter("kept").select(F.col("doc_id").alias("id")).alias("kept")
+    return docs.alias("docs").join(kept, F.col("docs.doc_id").eqNullSafe(F.col("kept.id")), "left_semi")

@@ -6,21 +6,40 @@ from math import floor
 
 from cabtrail.llm import vector_search
 from cabtrail.llm.chat import chat_texts
-from cabtrail.llm.mixing import mixed, mixing_probabilities, raked_factors
+from cabtrail.llm.mixing import fitted_rates, group_targets, mixed, mixing_probabilities
 
 
-def test_raked_tokens_meet_all_shares(spark):
+def test_fitted_tokens_meet_all_targets(spark, tmp_path):
     draw = random.Random(1)
     rows = [(s, la, t, draw.randint(10, 5000)) for s in "abcdef" for la in ("en", "de") for t in ("x", "y", "z")]
     cells = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
-    sources = spark.createDataFrame([(s, float(i + 1)) for i, s in enumerate("abcdef")], "source string, target double")
-    shares = ({"en": 0.7, "de": 0.3}, {"x": 0.5, "y": 0.3, "z": 0.2})
+    budget = sum(r[3] for r in rows) / 2
+    shares = {"source": {s: 1 / 6 for s in "abcdef"}, "lang": {"en": 0.55, "de": 0.45}, "topic": {"x": 0.4, "y": 0.3, "z": 0.3}}
+    held = defaultdict(int)
+    for *names, tokens in rows:
+        for name in names:
+            held[name] += tokens
+    assert all(held[n] > share * budget for group in shares.values() for n, share in group.items())
+    targets = {c: spark.createDataFrame([(n, budget * v) for n, v in group.items()], f"{c} string, target double") for c, group in shares.items()}
     sums = defaultdict(float)
-    for r in raked_factors(cells, sources, *shares).collect():
+    for r in fitted_rates(cells, targets, budget, str(tmp_path / "turns")).collect():
+        assert 0 <= r.rate <= 1
         for key in (r.source, r.lang, r.topic):
-            sums[key] += r.tokens * r.factor
-    want = {s: (i + 1) / 21 for i, s in enumerate("abcdef")} | shares[0] | shares[1]
-    assert all(abs(sums[k] - v) < 0.005 for k, v in want.items())
+            sums[key] += r.tokens * r.rate
+    assert all(abs(sums[n] / budget - v) < 0.005 for group in shares.values() for n, v in group.items())
+
+
+def test_groups_give_no_more_than_they_have(spark):
+    cells = spark.createDataFrame([("a", 10000), ("b", 10000), ("c", 40), ("d", 1)], "source string, tokens long")
+    targets = {r.source: r.target for r in group_targets(cells, "source", 0.5, 10000.0).collect()}
+    assert targets["c"] == 40 and targets["d"] == 1 and abs(targets["a"] - 4979.5) < 1e-6 and targets["a"] == targets["b"]
+
+
+def test_one_odd_document_hardly_changes_the_sample(spark):
+    rows = [(i, "some plain words here", "en", f"s{i % 3}") for i in range(6000)]
+    table = lambda more: spark.createDataFrame(rows + more, "doc_id long, text string, lang string, source string")
+    before, after = ({r.doc_id for r in mixing_probabilities(table(more)).filter("kept").collect()} for more in ([], [(9999, "in 1999", "xx", "rare")]))
+    assert len(before) > 1350 and len(before ^ after) < len(before) / 100 and 9999 in after
 
 
 def test_mixing_tempers_a_hot_source(spark):
@@ -47,7 +66,7 @@ def test_kept_tokens_meet_the_target_shares(spark):
             kept[r[column]] += r.tokens * r.probability
         total = sum(n**0.7 for n in tokens.values())
         assert all(abs(kept[k] / expected - n**0.7 / total) < 0.002 for k, n in tokens.items()), column
-    assert max(r.probability for r in found) == 1
+    assert abs(expected / sum(r.tokens for r in found) - 0.25) < 0.002
 
 
 def test_snapshots_collapse_to_the_longest_conversation(spark):

@@ -73,3 +73,11 @@ def test_language_on_held_out_documents(spark):
     assert sum(r.lang_pred == truth[r.doc_id] for r in judged) >= 0.97 * len(judged)
     assert [found[i].lang_pred for i in (2000, 2001, 2002)] == ["und"] * 3
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_only_letters_count_as_text(spark):
+    docs, _ = made_up_docs(200)
+    odd = [(1000, "100 ½ ² ①", None, "s"), (1001, "_ 7", None, "s"), (1002, "ª der die", None, "s")]
+    table = spark.createDataFrame(docs + odd, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.lang_pred for r in language_report(table).filter("doc_id >= 1000").collect()}
+    assert found[1000] == found[1001] == "und" and found[1002] != "und"

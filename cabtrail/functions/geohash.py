@@ -79,3 +79,32 @@ def with_geohash(df: DataFrame, out: str, precision: int, lat: str = "lat",
               .withColumn("_gh_la", _corrected_index(la, F.col("_gh_la0"), 90.0, lat_bits)))
     code = F.when(valid, F.concat(*_chars(F.col("_gh_lo"), F.col("_gh_la"), precision)))
     return staged.withColumn(out, code).drop("_gh_lo0", "_gh_la0", "_gh_lo", "_gh_la")
+
+
+def cell_name(lon_index: int, lat_index: int, precision: int) -> str:
+    """The cell at a place of the grid that ``precision`` characters span."""
+    bits, lon_bits = 5 * precision, (5 * precision + 1) // 2
+    number = 0
+    for at in range(bits):  # longitude and latitude take turns, longitude first
+        index, left = (lon_index, lon_bits - 1 - at // 2) if at % 2 == 0 else (lat_index, bits // 2 - 1 - at // 2)
+        number = number << 1 | index >> left & 1
+    return "".join(BASE32[number >> 5 * k & 31] for k in reversed(range(precision)))
+
+
+def grid_span(low: float, high: float, half_span: float, bits: int) -> range:
+    """Indexes of the grid's rows or columns that a span of degrees touches."""
+    cells = 1 << bits
+    index = lambda v: min(cells - 1, max(0, int((v + half_span) / (2 * half_span) * cells)))
+    return range(index(low), index(high) + 1)
+
+
+def covering_cells(min_lon: float, max_lon: float, min_lat: float, max_lat: float, most: int = 64) -> list[str]:
+    """At most ``most`` cells that cover an area, as small as that allows. All cells (``""``) if one character is too fine."""
+    found = [""]
+    for precision in range(1, MAX_PRECISION + 1):
+        bits = 5 * precision
+        columns, rows = grid_span(min_lon, max_lon, 180.0, (bits + 1) // 2), grid_span(min_lat, max_lat, 90.0, bits // 2)
+        if len(columns) * len(rows) > most:
+            break
+        found = [cell_name(x, y, precision) for x in columns for y in rows]
+    return found

@@ -10,13 +10,15 @@ def double_text(x: Column) -> Column:
     """Shortest round-trip decimal text with at least one fractional digit.
 
     Spark's cast gives the JVM's text: ``90.0``, ``1.0E-4``, ``1.0E7``, ``NaN``. Some values
-    with an exponent get a digit too many there (1e23 as ``9.999999999999999E22``); rounding
-    to 15 digits mends those that still read back exactly.
+    with an exponent get digits too many there (1e23 as ``9.999999999999999E22``); the first
+    of their roundings to 15, 16 and 17 digits that reads back exactly takes their place.
     """
     text = x.cast("string")
-    rounded = F.regexp_replace(F.format_string("%.14e", x), r"^(-?\d\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
-    long = text.contains("E") & (F.length(text) > 17)
-    return F.when(long & (rounded.try_cast("double") == x), rounded).otherwise(text)
+    shortest = F.when(~text.contains("E") | (F.length(text) <= 17), text)
+    for digits in (15, 16, 17):
+        rounded = F.regexp_replace(F.format_string(f"%.{digits - 1}e", x), r"^(-?\d\.\d+?)0*e\+?(-?)0*(\d+)$", "$1E$2$3")
+        shortest = shortest.when(rounded.try_cast("double") == x, rounded)
+    return shortest.otherwise(text)
 
 
 def point_line(taxi_id, time, lon, lat, direction, speed, passenger, utc) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ COARSE_PRECISION = 4
 FINE_PRECISION = 8
 
 
-def parse_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Every line with its typed fields and ``reject_reason`` (null when it parses).
+def parse_lines(lines: DataFrame, tz: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
+    """Every line with its typed fields and ``reject_reason`` (null when it parses), plus the columns ``keep``.
 
     Reject reasons, first failing check wins: ``field_count`` (null value
     or not eight tokens once trailing commas are removed), ``bad_time``
@@ -28,15 +30,15 @@ def parse_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     would copy the whole parse into the filter condition.
     """
     fields = field_columns(F.col("_tok"), tz)
-    staged = (lines.select("seq", "value", tokens(F.col("value")).alias("_tok"))
-              .select("seq", "value", *[c.alias(n) for n, c in fields.items()])
+    staged = (lines.select("seq", "value", *keep, tokens(F.col("value")).alias("_tok"))
+              .select("seq", "value", *keep, *[c.alias(n) for n, c in fields.items()])
               .withColumn("reject_reason", reject_reason()))
-    cols = ["seq", "value", *POINT_FIELDS, "reject_reason"]
+    cols = ["seq", "value", *keep, *POINT_FIELDS, "reject_reason"]
     return staged.select(F.inline(F.array(F.struct(*cols))))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reject_reason").isNull()).select(*POINT_COLUMNS)
+def accepted(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return parsed.filter(F.col("reject_reason").isNull()).select(*POINT_COLUMNS, *keep)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

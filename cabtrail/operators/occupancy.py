@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtrail.functions.geohash import with_geohash
 from cabtrail.functions.timekeys import HOUR_FORMAT, format_millis
 from cabtrail.operators.sequence import (CHUNK, CHUNK_SEQS, previous_value, seq_chunk,
                                          time_chunk)
@@ -84,6 +85,16 @@ def occupied_trips(points: DataFrame) -> DataFrame:
                         "n_points")
 
 
+def trip_flows(trips: DataFrame, precision: int = 5) -> DataFrame:
+    """Occupied trips between pairs of cells by the hour in which they start, with their mean length in minutes.
+
+    Counts roll up: those of a shorter precision are sums over the cells within.
+    """
+    placed = with_geohash(with_geohash(trips, "from_cell", precision, "start_lat", "start_lon"), "to_cell", precision, "end_lat", "end_lon")
+    return (placed.groupBy("from_cell", "to_cell", format_millis("start_utc", HOUR_FORMAT).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.avg((F.col("end_utc") - F.col("start_utc")) / 60_000).alias("mean_minutes")))
+
+
 def pickup_dropoff_by_cell_hour(changes: DataFrame) -> DataFrame:
     """Pickups, drop-offs and distinct taxis per (cell, hour); ``changes`` carries ``cell_id``."""
     return (changes.withColumn("hour", format_millis("utc", HOUR_FORMAT))

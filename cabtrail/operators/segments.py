@@ -48,6 +48,12 @@ def _sorted_points(point: F.Column) -> F.Column:
     return F.transform(ordered, lambda x: x["_p"])
 
 
+def ordered_points(points: F.Column, *order: str) -> F.Column:
+    """A list of points in the order of their fields, by default (utc, seq)."""
+    keyed = F.transform(points, lambda p: F.struct(*[p[c].alias(f"_{c}") for c in order or ("utc", "seq")], p.alias("_p")))
+    return F.transform(F.array_sort(keyed), lambda x: x["_p"])
+
+
 def segment_rows(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:
     """One nested row per segment: ``day, code, taxi_id, n_points, points``.
 

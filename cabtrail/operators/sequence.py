@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A minute of event time: a key with a tenth of a day's rows has 1/14,400 of them in a chunk.
-CHUNK_MS = 60_000
+#: An hour of event time: most keys have dozens of rows in a chunk, and a key with a tenth of all rows still spreads.
+CHUNK_MS = 3_600_000
 #: Arrival numbers of one chunk.
 CHUNK_SEQS = 1_000_000
 CHUNK = "_chunk"

@@ -16,9 +16,10 @@ from cabtrail.functions.timekeys import (DAY_FORMAT, HALF_HOUR_MS, MINUTE_FORMAT
                                          big_endian_long, day_key, minute_key,
                                          segment_code, taxi_time_qualifier, time_label)
 from cabtrail.operators import audit
-from cabtrail.operators.fences import geofence_closed, geofence_open, moving_points
-from cabtrail.operators.ingest import (FINE_PRECISION, ingest_points, ingest_points_with_cell,
-                                       ingest_rejects, line_quality_report, with_event_time)
+from cabtrail.operators.closing import segment_window_report as window_report_of
+from cabtrail.operators.fences import OPEN_FENCE, Fence, geofence_closed, geofence_open, moving_points
+from cabtrail.operators.ingest import (FINE_PRECISION, accepted, ingest_points, ingest_points_with_cell,
+                                       ingest_rejects, line_quality_report, parse_lines, with_event_time)
 from cabtrail.operators.legacy import legacy_parse as legacy_parse_lines
 from cabtrail.operators.occupancy import (occupancy_changes as changes_of, occupancy_delta as delta_of,
                                           occupied_trips as trips_of,
@@ -33,13 +34,13 @@ from cabtrail.operators.versions import (archive_occupancy_changes as archive_ch
                                          latest_point_versions,
                                          latest_segment_writes)
 from cabtrail.operators.versions import daily_trajectories as trajectories_of
-from cabtrail.plans import jobs
+from cabtrail.plans import jobs, stores
 from cabtrail.session import run_dir
 from cabtrail.sinks import exports
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents, read_documents, write_documents
 from cabtrail.sources.archives import read_point_archive, read_segment_archive
-from cabtrail.sources.lines import drop_redelivered, read_lines
+from cabtrail.sources.lines import arrival_unit, drop_redelivered, read_lines, read_topic_table
 
 
 def lines_path(data_dir: str) -> str:
@@ -77,6 +78,10 @@ def _segment_table_rows(spark, data_dir) -> DataFrame:
     return segment_rows(geofence_open(ingest_points_with_cell(_raw_lines(spark, data_dir))))
 
 
+def _arrival_unit(spark, data_dir) -> int:
+    return arrival_unit(read_topic_table(spark, lines_path(data_dir)))
+
+
 # ---- reading and parsing -----------------------------------------------------------------
 
 def read_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,6 +310,38 @@ def line_validation_job(spark, data_dir):
     return jobs.line_validation_job(spark, lines_path(data_dir), run_dir(spark, "line_validation_job"))
 
 
+def trip_flow_job(spark, data_dir):
+    """How many occupied trips go from one district to another in each hour, and how long do they take?"""
+    return jobs.trip_flow_job(spark, lines_path(data_dir), run_dir(spark, "trip_flow_job"))
+
+
+def store_load_job(spark, data_dir):
+    """The cells of the wide-column store, as the live jobs write them, ready to load in bulk."""
+    out = run_dir(spark, "store_load_job")
+    points = jobs.point_archive_job(spark, lines_path(data_dir), out, preview_rows=0)
+    tb.write_table(_segment_table_rows(spark, data_dir), tb.SEGMENT_TABLE, f"{out}/segment_table")
+    return stores.store_cells(spark, points, tb.read_table(spark, tb.SEGMENT_TABLE, f"{out}/segment_table"), f"{out}/cells")
+
+
+def archive_restore_job(spark, data_dir):
+    """One clean point table from both archives, for when the topic no longer holds the messages."""
+    return stores.restore_archives(spark, read_point_archive(spark, point_archive_path(data_dir)),
+                                   read_segment_archive(spark, segment_archive_path(data_dir)), run_dir(spark, "archive_restore_job"))
+
+
+#: An evening rush, 2026-03-02 17:00 to 19:00 UTC.
+EVENING = (1_772_470_800_000, 1_772_478_000_000)
+
+
+def area_lookup_job(spark, data_dir, area: Fence = OPEN_FENCE, span: tuple[int, int] = EVENING):
+    """Who was in an area during a span of time?"""
+    out = run_dir(spark, "area_lookup_job")
+    parsed = parse_lines(_raw_lines(spark, data_dir))
+    jobs.quarantine(parsed, out)
+    stores.write_place_store(accepted(parsed), f"{out}/places")
+    return stores.look_up(spark, f"{out}/places", area, *span)
+
+
 # ---- stored versions ---------------------------------------------------------------------
 
 def latest_per_key(spark, data_dir):
@@ -348,11 +385,17 @@ def segment_consistency_check(spark, data_dir):
 # ---- reports -----------------------------------------------------------------------------
 
 def arrival_disorder_report(spark, data_dir):
-    return audit.arrival_disorder_report(drop_redelivered(ingest_points(_raw_lines(spark, data_dir))))
+    return audit.arrival_disorder_report(drop_redelivered(ingest_points(_raw_lines(spark, data_dir))), _arrival_unit(spark, data_dir))
 
 
 def late_point_audit(spark, data_dir):
-    return audit.late_point_audit(_points(spark, data_dir))
+    return audit.late_point_audit(_points(spark, data_dir), seq_unit=_arrival_unit(spark, data_dir))
+
+
+def segment_window_report(spark, data_dir):
+    """How many segments, how large and with how many late points, for windows of six lengths?"""
+    points = _points(spark, data_dir)
+    return window_report_of(points, geofence_open(points))
 
 
 def cell_taxi_presence_approx(spark, data_dir):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence, within
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
-from cabtrail.operators.occupancy import occupancy_changes
+from cabtrail.operators.occupancy import occupancy_changes, occupied_trips, trip_flows
 from cabtrail.operators.sampling import first_per_window, simple_points
 from cabtrail.operators.segments import segment_rows
 from cabtrail.operators.versions import compact_segments, latest_point_versions
@@ -88,10 +88,22 @@ def occupancy_change_job(spark: SparkSession, input_path: str, output: str,
     changes = occupancy_changes(points)
     changes.select(*CHANGE_COLUMNS).write.mode(mode).parquet(f"{output}/changes")
     stored = drop_redelivered(spark.read.parquet(f"{output}/changes"))
-    write_documents(documents(stored), f"{output}/documents", mode)
+    write_documents(documents(stored), f"{output}/documents", "overwrite" if mode == "append" else mode)
     return stored.select(*CHANGE_COLUMNS)
 
 
+def trip_flow_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                  fence: Fence = CITY_FENCE, precision: int = 5) -> DataFrame:
+    """Lines → city-fence points → occupied trips → how many go from cell to cell in each hour."""
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    occupied_trips(drop_redelivered(within(_points_with_cell(parsed), fence))).write.mode(mode).parquet(f"{output}/trips")
+    # A repeated append stores the same trips again; each counts once.
+    trips = spark.read.parquet(f"{output}/trips").dropDuplicates(["taxi_id", "start_seq"])
+    trip_flows(trips, precision).write.mode("overwrite" if mode == "append" else mode).parquet(f"{output}/flows")
+    return spark.read.parquet(f"{output}/flows")
+
+
 def daily_trajectory_job(spark: SparkSession, input_path: str, output: str,
                          mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence points → one stored point per (day, taxi, utc)."""
@@ -118,7 +130,10 @@ def point_document_job(spark: SparkSession, input_path: str, output: str,
     parsed = _parse(spark, input_path, tz)
     quarantine(parsed, output, mode)
     slim = simple_points(drop_redelivered(within(_points_with_cell(parsed), fence)))
-    write_documents(documents(slim), f"{output}/documents", mode)
+    slim.write.mode(mode).parquet(f"{output}/points")
+    # Documents have no number of their own, so a repeated append is told by that of their points.
+    stored = drop_redelivered(spark.read.parquet(f"{output}/points"))
+    write_documents(documents(stored), f"{output}/documents", "overwrite" if mode == "append" else mode)
     return read_documents(spark, f"{output}/documents")
 
 
@@ -150,7 +165,8 @@ def line_validation_job(spark: SparkSession, input_path: str, output: str,
     clean = drop_redelivered(_points_with_cell(parsed))
     clean.write.mode(mode).parquet(f"{output}/points")
     quarantine(parsed, output, mode)
-    return spark.read.parquet(f"{output}/points").select(*POINT_WITH_CELL_COLUMNS)
+    stored = spark.read.parquet(f"{output}/points").select(*POINT_WITH_CELL_COLUMNS)
+    return drop_redelivered(stored) if mode == "append" else stored
 
 
 def compact_point_archive(spark: SparkSession, source: str, target: str,
@@ -185,6 +201,7 @@ JOBS = {
     "point_document": point_document_job,
     "first_point_sample": first_point_sample_job,
     "line_validation": line_validation_job,
+    "trip_flow": trip_flow_job,
 }
 
 

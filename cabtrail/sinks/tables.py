@@ -27,12 +27,16 @@ from cabtrail.schemas import SEGMENT_POINT
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Layout of a stored table: columns in order, unique key, sort order inside files."""
+    """Layout of a stored table: columns in order, unique key, sort order inside files.
+
+    Of the rows of a key, the greatest in ``order`` counts.
+    """
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     sort: tuple[str, ...]
-    partition: str = "day"
+    partition: str | None = "day"
+    order: tuple[str, ...] = ("seq",)
 
     @property
     def columns(self) -> list[str]:
@@ -75,6 +79,11 @@ FIRST_POINT_SAMPLE = TableSpec(
     _schema("day string, row_key string, taxi_id string, seq bigint, traj_id string, lon double, lat double, utc bigint"),
     key=("row_key", "taxi_id"), sort=("row_key", "taxi_id"))
 
+FLEET_STATUS = TableSpec(
+    "fleet_status",
+    _schema("vehicle_id string, taxi_id string, seq bigint, utc bigint, lon double, lat double, speed double, passenger int, cell_id string"),
+    key=("vehicle_id",), sort=("vehicle_id",), partition=None, order=("utc", "seq"))
+
 
 def latest_by_seq(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, the one with the greatest ``seq`` (map-side partial aggregate)."""
@@ -124,8 +133,9 @@ def write_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "overwrit
     """
     if mode not in ("overwrite", "append", "ignore", "error", "errorifexists"):
         raise ValueError(f"unknown write mode {mode!r}")
-    (df.select(*spec.columns).sortWithinPartitions(spec.partition, *spec.sort)
-     .write.mode(mode).partitionBy(spec.partition).parquet(path))
+    folders = [spec.partition] if spec.partition else []
+    (df.select(*spec.columns).sortWithinPartitions(*folders, *spec.sort)
+     .write.mode(mode).partitionBy(*folders).parquet(path))
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str, resolve: bool = False) -> DataFrame:

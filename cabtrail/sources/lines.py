@@ -31,18 +31,28 @@ def read_lines(spark: SparkSession, path: str, dedupe: bool = True) -> DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it is a single split.
+    """Spread a scan over all cores when it has fewer splits than there are cores.
 
-    Parsing is CPU-bound, and a feed written as one row group scans as one
-    task. One split is at most ``spark.sql.files.maxPartitionBytes``, so no
-    more than that is ever shuffled.
+    Parsing is CPU-bound, and a feed written with large row groups scans as a few tasks. One
+    split is at most ``spark.sql.files.maxPartitionBytes``, so little is ever shuffled, and
+    nothing of a large feed.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def drop_redelivered(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: copies of a message are identical, so any one is kept."""
-    return df.dropDuplicates(["seq"])
+    """One row per message: copies of a message are identical, so any one is kept.
+
+    Numbers made for Kafka messages can meet in rare cases; such messages differ in their text.
+    """
+    return df.dropDuplicates(["seq", *[c for c in ("value", "taxi_id", "time") if c in df.columns]])
+
+
+def arrival_unit(lines: DataFrame, chunks: int = 1000) -> int:
+    """Width of an arrival number range that cuts the feed into ``chunks``, however it is numbered."""
+    first, last = lines.agg(F.min("seq"), F.max("seq")).first()
+    return ((last or 0) - (first or 0)) // chunks + 1
 
 
 def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
@@ -57,13 +67,14 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str,
 
 
 def kafka_to_lines(raw: DataFrame) -> DataFrame:
-    """Kafka records to ``seq, value, broker_time``, where a larger ``seq`` arrived later.
+    """Kafka records to ``seq, value, broker_time, kafka_partition``, where a larger ``seq`` arrived later.
 
-    ``seq`` holds the broker's milliseconds, then the partition (10 bits), then the low 12
-    bits of the offset. It is the same for every read of a message, and differs between
-    messages unless one partition takes in over 4,096 within a millisecond.
+    ``seq`` holds the broker's milliseconds since 2020 and 23 bits of the offset, shifted by
+    partition. It is the same for every read of a message. A partition would have to take in
+    over 8 million messages with one timestamp to use a number twice.
     """
+    shifted = F.col("offset").cast("long") + F.col("partition").cast("long") * 5_039_567
     return raw.select(
-        (F.shiftleft(F.unix_millis("timestamp"), 22) + F.shiftleft(F.col("partition").cast("long"), 12)
-         + F.col("offset").cast("long").bitwiseAND(F.lit(4095))).alias("seq"),
-        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("broker_time"))
+        (F.shiftleft(F.unix_millis("timestamp") - 1_577_836_800_000, 23) + shifted.bitwiseAND(F.lit((1 << 23) - 1))).alias("seq"),
+        F.col("value").cast("string").alias("value"), F.col("timestamp").alias("broker_time"),
+        F.col("partition").cast("int").alias("kafka_partition"))

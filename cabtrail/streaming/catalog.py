@@ -22,7 +22,9 @@ from cabtrail.schemas import GPS_LINES
 from cabtrail.session import run_dir
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import read_documents
+from cabtrail.sinks.versioned import read_versioned
 from cabtrail.streaming import jobs as sj
+from cabtrail.streaming import lossless
 from cabtrail.streaming.sources import stream_topic_files
 
 FEED_FILE = "gps_lines.parquet"
@@ -31,11 +33,12 @@ EVENTS_SECONDS = 120
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str = FEED_FILE,
-                max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
+                max_files_per_trigger: int | None = None, recursive: bool = False,
+                columns: tuple[str, ...] = ("seq", "value", "broker_time")) -> DataFrame:
     """The stored feed as a stream. A feed named without a wildcard may be a file or a folder of part files."""
     if "*" not in pattern:
         folder, pattern, recursive = f"{folder}/{pattern}", "*.parquet", True
-    return stream_topic_files(spark, folder, pattern, max_files_per_trigger, recursive=recursive)
+    return stream_topic_files(spark, folder, pattern, max_files_per_trigger, columns, recursive)
 
 
 class LateRows(StreamingQueryListener):
@@ -114,6 +117,23 @@ def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folde
     return dropped
 
 
+def fleet_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where was each vehicle last seen, when, and was it occupied?"""
+    root = run_dir(spark, "fleet_status_stream")
+    run_to_end(sj.fleet_status_stream, feed_stream(spark, data_dir), root)
+    return read_versioned(spark, tb.FLEET_STATUS, f"{root}/fleet_status")
+
+
+def lossless_segment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fenced point with its place in its segment, or marked as late for it."""
+    root = run_dir(spark, "lossless_segment_stream")
+    partitions = spark.read.schema(GPS_LINES).parquet(f"{data_dir}/{FEED_FILE}").select("kafka_partition").distinct().count()
+    lines = feed_stream(spark, data_dir, columns=("seq", "value", "kafka_partition"))
+    run_to_end(lossless.lossless_segment_stream, lines, root, partitions=partitions)
+    lossless.close_open_windows(spark, root)
+    return lossless.segment_and_late_points(spark, root)
+
+
 def stream_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_lines")
     run_to_end(sj.store_lines, feed_stream(spark, data_dir), root)

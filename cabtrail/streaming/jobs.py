@@ -9,6 +9,7 @@ source offsets and operator state.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from cabtrail.operators.sampling import simple_points
 from cabtrail.schemas import POINT_WITH_CELL_COLUMNS, SEGMENT_POINT
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents
+from cabtrail.sinks.versioned import compact, resolved
 from cabtrail.streaming.sources import MAX_OFFSETS_PER_TRIGGER, stream_kafka_lines, stream_topic_files
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -159,22 +161,24 @@ def occupancy_change_stream(lines: DataFrame, output: str, checkpoint: str,
                             fence: Fence = CITY_FENCE) -> StreamingQuery:
     """Lines → city-fence points → per-taxi passenger deltas in arrival order → changes and documents.
 
-    The last passenger value of every taxi passes to the next micro-batch in one of two small
-    tables beside the checkpoint. They are written in turn, so a replayed micro-batch finds what
+    The last passenger value of every taxi, with its arrival number, passes to the next micro-batch
+    in one of two small tables beside the checkpoint. A message that is not newer came before. They are written in turn, so a replayed micro-batch finds what
     its predecessor left. Values never expire: forgetting one would invent a pickup.
     """
-    _, points = _points(drop_redelivered(lines), tz)
+    _, points = _points(lines, tz)
     fenced = points.filter(fence.contains()).select("seq", "taxi_id", "utc", "lat", "lon", "passenger")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, passengers = batch.sparkSession, f"{checkpoint}/passengers"
+        batch = batch.dropDuplicates(["seq"])
+        if batch_id:
+            before = spark.read.schema("taxi_id string, passenger int, seq long").parquet(f"{passengers}/{(batch_id - 1) % 2}")
+            known_to = before.select("taxi_id", F.col("seq").alias("known"))
+            batch = batch.join(known_to, "taxi_id", "left").filter("known is null or seq > known").drop("known")
         batch = batch.persist()
         first, last = batch.agg(F.min("seq"), F.max("seq")).first()
-        known = batch
-        if batch_id:
-            before = spark.read.schema("taxi_id string, passenger int").parquet(f"{passengers}/{(batch_id - 1) % 2}")
-            known = batch.unionByName(before.withColumn("seq", F.lit(-1).cast("long")), allowMissingColumns=True)
-        (known.groupBy("taxi_id").agg(F.max_by("passenger", "seq").alias("passenger"))
+        known = batch.unionByName(before, allowMissingColumns=True) if batch_id else batch
+        (known.groupBy("taxi_id").agg(F.max_by("passenger", "seq").alias("passenger"), F.max("seq").alias("seq"))
          .write.mode("overwrite").parquet(f"{passengers}/{batch_id % 2}"))
         changes = occupancy_changes(known, order=ARRIVAL_ORDER, seq_unit=((last or 0) - (first or 0)) // BATCH_CHUNKS + 1)
         _write_batch(changes.filter("utc is not null"), f"{output}/changes", batch_id)
@@ -184,6 +188,32 @@ def occupancy_change_stream(lines: DataFrame, output: str, checkpoint: str,
     return _start(fenced, sink, checkpoint, trigger)
 
 
+def vehicle_id(taxi_id: str = "taxi_id") -> F.Column:
+    """One id for all spellings of a taxi id: no byte-order marks, no outer blanks, ASCII capitals."""
+    text = F.trim(F.replace(F.col(taxi_id), F.lit("\ufeff"), F.lit("")))
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def fleet_status_stream(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
+                        fence: Fence = CITY_FENCE, compact_every: int = 100) -> StreamingQuery:
+    """Lines → city-fence points → where each vehicle was last seen, in a table that readers see grow.
+
+    A micro-batch adds its latest point per vehicle; after every ``compact_every`` of them the
+    table is folded to one row per vehicle. The stream itself keeps no state.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        parsed, points = _points(batch, tz)
+        _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
+        seen = points.filter(fence.contains()).withColumn("vehicle_id", vehicle_id())
+        root = f"{output}/fleet_status"
+        _write_batch(resolved(seen.select(*tb.FLEET_STATUS.columns), tb.FLEET_STATUS), root, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact(batch.sparkSession, tb.FLEET_STATUS, root)
+        batch.unpersist()
+    return _start(lines, sink, checkpoint, trigger)
+
+
 def _watermarked_points(lines: DataFrame, tz: str, delay: str) -> DataFrame:
     """Parsed points with an event-time watermark taken over all of them, fenced or not."""
     _, points = _points(lines, tz)
@@ -290,6 +320,7 @@ STREAMS = {
     "cell_minute_index": cell_minute_index_stream,
     "point_document": point_document_stream,
     "first_point_sample": first_point_sample_stream,
+    "fleet_status": fleet_status_stream,
     "watermark": watermark_progress,
     "quarantine": quarantine_stream,
 }

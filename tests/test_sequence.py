@@ -9,7 +9,7 @@ from cabtrail.plans.reference_sql import (ARRIVAL_DISORDER_REPORT_SQL, OCCUPANCY
                                           OCCUPIED_TRIPS_SQL, SEGMENTS_SQL)
 from tests.helpers import duck_connection, duck_rows, spark_rows
 
-CHUNK_SEQS = 50   # arrival numbers of a chunk, so that taxis span many; time chunks are a minute long
+CHUNK_SEQS = 50   # arrival numbers of a chunk, so that taxis span many; time chunks are an hour long
 
 
 def test_occupancy_delta_chunked(spark, small_dir):

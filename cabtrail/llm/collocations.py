@@ -35,6 +35,8 @@ TILE, CELLS_PER_PAIR = 1024, 16
 MAP_BITS = 25
 #: Bytes of text in a row of the encoded corpus at most, unless a single text is longer.
 RUN_BYTES = 2_000_000
+#: Phrases are counted in so many groups by hash, one after the other, so that executors hold one group at a time.
+GROUPS = 4
 UNKNOWN = "und"
 #: Ends a piece of text. No word can hold it, since it is a separator itself.
 BREAK = "\n"
@@ -151,18 +153,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np
 
 def _frequent_map(runs: DataFrame, maps: list[Broadcast], min_count: int) -> np.ndarray:
     """Marks the phrases one word longer than the last map's that may have ``min_count`` occurrences."""
-    def run(batches):
-        for lang, words, ids in _runs(batches):
-            *_, (_, _, counts, hashes) = phrases(lang, words, ids, [m.value for m in maps])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
-
-    frequent = runs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     place = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    # Never more rows than the map has bytes / 8, however many phrases there are.
-    marked = (frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63 as int))")).alias("bits"))
-              .toArrow())
     bits = np.zeros(1 << MAP_BITS - 6, np.int64)
-    bits[marked["at"].to_numpy()] = marked["bits"].to_numpy()
+    for group in range(GROUPS):
+        def run(batches, group=group):
+            for lang, words, ids in _runs(batches):
+                *_, (_, _, counts, hashes) = phrases(lang, words, ids, [m.value for m in maps])
+                own = hashes % np.uint64(GROUPS) == group
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(counts[own], pa.int64())], names=["hash", "n"])
+
+        frequent = runs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+        # Never more rows than the map has bytes / 8, however many phrases there are.
+        word = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63 as int))")
+        marked = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(word).alias("bits")).toArrow()
+        bits[marked["at"].to_numpy()] |= marked["bits"].to_numpy()
     return bits.astype("<i8").view(np.uint8)
 
 

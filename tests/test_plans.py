@@ -39,3 +39,13 @@ def test_command_line(spark, small_dir, tmp_path, capsys):
                "--preview", "0"])
     assert "segment:" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "cli/segment_table")).count() > 0
+
+
+def test_a_repeated_append_changes_nothing(spark, small_dir, tmp_path):
+    from cabtrail.sinks.documents import read_documents
+    for name in ("line_validation", "point_document", "occupancy_change", "trip_flow"):
+        out = str(tmp_path / name)
+        first, second = (jobs.JOBS[name](spark, q.lines_path(small_dir), out, mode="append").count() for _ in range(2))
+        assert first == second > 0, name
+        if name == "occupancy_change":
+            assert read_documents(spark, f"{out}/documents").count() == first

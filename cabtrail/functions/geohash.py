@@ -81,6 +81,11 @@ def with_geohash(df: DataFrame, out: str, precision: int, lat: str = "lat",
     return staged.withColumn(out, code).drop("_gh_lo0", "_gh_la0", "_gh_lo", "_gh_la")
 
 
+def cell_text(lon_index: str, lat_index: str, precision: int) -> Column:
+    """The cells at places of the grid that ``precision`` characters span."""
+    return F.concat(*_chars(F.col(lon_index), F.col(lat_index), precision))
+
+
 def cell_name(lon_index: int, lat_index: int, precision: int) -> str:
     """The cell at a place of the grid that ``precision`` characters span."""
     bits, lon_bits = 5 * precision, (5 * precision + 1) // 2

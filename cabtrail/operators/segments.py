@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtrail.functions.distance import EARTH_RADIUS_M
 from cabtrail.functions.timekeys import HALF_HOUR_MS, segment_code
 from cabtrail.operators.sequence import position, time_chunk
 from cabtrail.schemas import SEGMENT_POINT
 
 SEGMENT_KEY = ["code", "taxi_id"]
-EARTH_RADIUS_M = 6_371_000
 
 
 def with_code(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:

@@ -315,6 +315,33 @@ def trip_flow_job(spark, data_dir):
     return jobs.trip_flow_job(spark, lines_path(data_dir), run_dir(spark, "trip_flow_job"))
 
 
+def free_taxi_search_job(spark, data_dir):
+    """Which free vehicles were nearest at each pickup?"""
+    return jobs.free_taxi_search_job(spark, lines_path(data_dir), run_dir(spark, "free_taxi_search_job"))
+
+
+def trip_time_model_job(spark, data_dir):
+    """How long does each trip take, as other trips tell it?"""
+    return jobs.trip_time_model_job(spark, lines_path(data_dir), run_dir(spark, "trip_time_model_job"))
+
+
+def segment_thinning_job(spark, data_dir):
+    """Which points of each segment tell its path?"""
+    stored = jobs.segment_thinning_job(spark, lines_path(data_dir), run_dir(spark, "segment_thinning_job"))
+    return stored.select("code", "taxi_id", F.explode("points").alias("p")).select(
+        "code", "taxi_id", "p.pos", "p.seq", "p.utc", "p.lon", "p.lat", "p.speed", "p.passenger")
+
+
+def traffic_speed_job(spark, data_dir):
+    """How fast does traffic move in each small cell and half hour, against its free flow?"""
+    return jobs.traffic_speed_job(spark, lines_path(data_dir), run_dir(spark, "traffic_speed_job"))
+
+
+def pickup_hotspot_job(spark, data_dir):
+    """Where and at which hours do pickups cluster beyond chance?"""
+    return jobs.pickup_hotspot_job(spark, lines_path(data_dir), run_dir(spark, "pickup_hotspot_job"))
+
+
 def store_load_job(spark, data_dir):
     """The cells of the wide-column store, as the live jobs write them, ready to load in bulk."""
     out = run_dir(spark, "store_load_job")

@@ -16,11 +16,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence, within
+from cabtrail.operators import trip_times
+from cabtrail.operators.dispatch import nearest_free
+from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence, moving_points, within
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
 from cabtrail.operators.occupancy import occupancy_changes, occupied_trips, trip_flows
 from cabtrail.operators.sampling import first_per_window, simple_points
 from cabtrail.operators.segments import segment_rows
+from cabtrail.operators.thinning import thinned
+from cabtrail.operators.traffic import hotspots, pickup_counts, traffic_speeds
 from cabtrail.operators.versions import compact_segments, latest_point_versions
 from cabtrail.schemas import POINT_WITH_CELL_COLUMNS
 from cabtrail.sinks import tables as tb
@@ -104,6 +108,69 @@ def trip_flow_job(spark: SparkSession, input_path: str, output: str, mode: str =
     return spark.read.parquet(f"{output}/flows")
 
 
+def _stored(result: DataFrame, path: str, mode: str) -> DataFrame:
+    """Writes a table that follows from the whole input, so that a repeated append replaces it, and reads it back."""
+    result.write.mode("overwrite" if mode == "append" else mode).parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
+def free_taxi_search_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                         fence: Fence = CITY_FENCE, most: int = 3, within_m: float = 1000.0) -> DataFrame:
+    """Lines → city-fence points → pickups → the free vehicles that were nearest to each."""
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    points = drop_redelivered(within(_points_with_cell(parsed), fence))
+    pickups = occupancy_changes(points).filter("delta > 0")
+    return _stored(nearest_free(points, pickups, most, within_m), f"{output}/free_taxis", mode)
+
+
+def trip_time_model_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                        fence: Fence = CITY_FENCE) -> DataFrame:
+    """Lines → occupied trips → a model of how long trips take, and what it says of each trip, learned from others.
+
+    ``<output>/paces`` and ``<output>/durations`` are the model, which ``trip_times.estimate`` takes
+    for new trips; ``<output>/errors`` has its error beside that of the median.
+    """
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    trips = _stored(occupied_trips(drop_redelivered(within(_points_with_cell(parsed), fence))), f"{output}/trips", mode)
+    paces = _stored(trip_times.learn_paces(trips), f"{output}/paces", mode)
+    durations = _stored(trip_times.learn_durations(trips, paces), f"{output}/durations", mode)
+    estimated = trip_times.estimate(trip_times.with_minutes(trips), paces, durations, without=trip_times.own_part())
+    estimated = _stored(estimated.select("start_seq", "minutes", "minutes_est"), f"{output}/estimates", mode)
+    preview(_stored(trip_times.errors(estimated), f"{output}/errors", mode), 1)
+    return estimated
+
+
+def segment_thinning_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                         fence: Fence = OPEN_FENCE, within_m: float = 20.0) -> DataFrame:
+    """Lines → open-fence points → half-hour segments → segments without the points that an even move explains."""
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    rows = thinned(segment_rows(within(_points_with_cell(parsed), fence)), within_m)
+    tb.write_table(rows, tb.THINNED_SEGMENTS, f"{output}/thinned_segments", mode)
+    return tb.read_table(spark, tb.THINNED_SEGMENTS, f"{output}/thinned_segments", resolve=(mode == "append"))
+
+
+def traffic_speed_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                      fence: Fence = CITY_FENCE) -> DataFrame:
+    """Lines → moving city-fence points → speed of traffic per small cell and half hour."""
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    moving = drop_redelivered(moving_points(within(accepted(parsed), fence)))
+    return _stored(traffic_speeds(moving), f"{output}/traffic", mode)
+
+
+def pickup_hotspot_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite", tz: str = "UTC",
+                       fence: Fence = CITY_FENCE, best: int = 50) -> DataFrame:
+    """Lines → city-fence points → pickups → the cells and hours around which they exceed chance most."""
+    parsed = _parse(spark, input_path, tz)
+    quarantine(parsed, output, mode)
+    changes = occupancy_changes(drop_redelivered(within(_points_with_cell(parsed), fence)))
+    counts = _stored(pickup_counts(changes), f"{output}/pickups", mode)
+    return _stored(hotspots(counts, fence, best), f"{output}/hotspots", mode)
+
+
 def daily_trajectory_job(spark: SparkSession, input_path: str, output: str,
                          mode: str = "overwrite", tz: str = "UTC", fence: Fence = CITY_FENCE) -> DataFrame:
     """Lines → city-fence points → one stored point per (day, taxi, utc)."""
@@ -202,6 +269,11 @@ JOBS = {
     "first_point_sample": first_point_sample_job,
     "line_validation": line_validation_job,
     "trip_flow": trip_flow_job,
+    "free_taxi_search": free_taxi_search_job,
+    "trip_time_model": trip_time_model_job,
+    "segment_thinning": segment_thinning_job,
+    "traffic_speed": traffic_speed_job,
+    "pickup_hotspot": pickup_hotspot_job,
 }
 
 

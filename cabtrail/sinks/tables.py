@@ -65,6 +65,12 @@ SEGMENT_TABLE = TableSpec(
     T.StructType(_schema("day string, code string, taxi_id string, n_points int").fields
                  + [T.StructField("points", T.ArrayType(SEGMENT_POINT))]),
     key=("code", "taxi_id"), sort=("code", "taxi_id"))
+#: Segments with only the points that tell their path; ``pos`` is a point's place in the whole segment.
+THINNED_SEGMENTS = TableSpec(
+    "thinned_segments",
+    T.StructType(SEGMENT_TABLE.schema.fields[:-1]
+                 + [T.StructField("points", T.ArrayType(T.StructType([T.StructField("pos", T.IntegerType()), *SEGMENT_POINT.fields])))]),
+    key=("code", "taxi_id"), sort=("code", "taxi_id"))
 CELL_MINUTE_TABLE = TableSpec(
     "cell_minute_table",
     _schema("day string, row_key string, qualifier string, seq bigint, traj_id string, lon double, lat double, utc bigint"),

@@ -9,7 +9,6 @@ source offsets and operator state.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabtrail.functions.timekeys import DAY_FORMAT, MINUTE_FORMAT, format_millis, segment_code
+from cabtrail.functions.vehicles import vehicle_id
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
 from cabtrail.operators.occupancy import ARRIVAL_ORDER, occupancy_changes
@@ -188,12 +188,6 @@ def occupancy_change_stream(lines: DataFrame, output: str, checkpoint: str,
     return _start(fenced, sink, checkpoint, trigger)
 
 
-def vehicle_id(taxi_id: str = "taxi_id") -> F.Column:
-    """One id for all spellings of a taxi id: no byte-order marks, no outer blanks, ASCII capitals."""
-    text = F.trim(F.replace(F.col(taxi_id), F.lit("\ufeff"), F.lit("")))
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def fleet_status_stream(lines: DataFrame, output: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
                         fence: Fence = CITY_FENCE, compact_every: int = 100) -> StreamingQuery:
     """Lines → city-fence points → where each vehicle was last seen, in a table that readers see grow.

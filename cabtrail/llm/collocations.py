@@ -33,10 +33,10 @@ BEST = 2000
 TILE, CELLS_PER_PAIR = 1024, 16
 #: The map of frequent phrases has 2**25 bits (4 MB), whatever the size of the corpus.
 MAP_BITS = 25
+#: Places of the map that are summed up together.
+BLOCK_BITS = 15
 #: Bytes of text in a row of the encoded corpus at most, unless a single text is longer.
 RUN_BYTES = 2_000_000
-#: Phrases are counted in so many groups by hash, one after the other, so that executors hold one group at a time.
-GROUPS = 4
 UNKNOWN = "und"
 #: Ends a piece of text. No word can hold it, since it is a separator itself.
 BREAK = "\n"
@@ -152,22 +152,44 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np
 
 
 def _frequent_map(runs: DataFrame, maps: list[Broadcast], min_count: int) -> np.ndarray:
-    """Marks the phrases one word longer than the last map's that may have ``min_count`` occurrences."""
-    place = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    bits = np.zeros(1 << MAP_BITS - 6, np.int64)
-    for group in range(GROUPS):
-        def run(batches, group=group):
-            for lang, words, ids in _runs(batches):
-                *_, (_, _, counts, hashes) = phrases(lang, words, ids, [m.value for m in maps])
-                own = hashes % np.uint64(GROUPS) == group
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[own].view(np.int64)), pa.array(counts[own], pa.int64())], names=["hash", "n"])
-
-        frequent = runs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-        # Never more rows than the map has bytes / 8, however many phrases there are.
-        word = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MAP_BITS}) & 63 as int))")
-        marked = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(word).alias("bits")).toArrow()
-        bits[marked["at"].to_numpy()] |= marked["bits"].to_numpy()
-    return bits.astype("<i8").view(np.uint8)
+    """Marks the phrases one word longer than the last map's that may have ``min_count`` occurrences.
+
+    A place of the map is marked if all phrases that hash to it occur so often together. Runs send
+    their counts by block of the map, six bytes for a place, and each block is summed up by itself.
+    """
+    def run(batches):
+        for lang, words, ids in _runs(batches):
+            *_, (_, _, counts, hashes) = phrases(lang, words, ids, [m.value for m in maps])
+            places = (hashes >> np.uint64(64 - MAP_BITS)).astype(np.uint32)
+            order = np.argsort(places)
+            places, counts = places[order], counts[order].astype("<u4")
+            blocks, starts = np.unique(places >> BLOCK_BITS, return_index=True)
+            ends, within = [*starts[1:], len(places)], (places & (1 << BLOCK_BITS) - 1).astype("<u2")
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array(blocks, pa.int32()),
+                "places": pa.array([within[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()),
+                "counts": pa.array([counts[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary())})
+
+    def add_up(batches):
+        block, total = None, np.zeros(1 << BLOCK_BITS)
+        done = lambda: pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "bits": pa.array(
+            [np.packbits(total >= min_count, bitorder="little").tobytes()], pa.binary())})
+        for batch in batches:
+            for number, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != block:
+                    if block is not None:
+                        yield done()
+                    block, total = number, np.zeros(1 << BLOCK_BITS)
+                total += np.bincount(np.frombuffer(places, "<u2"), np.frombuffer(counts, "<u4"), 1 << BLOCK_BITS)
+        if block is not None:
+            yield done()
+
+    marked = (runs.mapInArrow(run, "block int, places binary, counts binary").repartition("block").sortWithinPartitions("block")
+              .mapInArrow(add_up, "block int, bits binary").toArrow())
+    bits = np.zeros((1 << MAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for block, found in zip(marked["block"].to_pylist(), marked["bits"].to_pylist()):
+        bits[block] = np.frombuffer(found, np.uint8)
+    return bits.ravel()
 
 
 def phrase_counts(runs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:

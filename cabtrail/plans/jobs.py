@@ -29,6 +29,7 @@ from cabtrail.operators.versions import compact_segments, latest_point_versions
 from cabtrail.schemas import POINT_WITH_CELL_COLUMNS
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents, read_documents, write_documents
+from cabtrail.sinks.versioned import current, publish, switch
 from cabtrail.sources.archives import read_point_archive, read_segment_archive
 from cabtrail.sources.lines import drop_redelivered, read_lines
 
@@ -236,27 +237,25 @@ def line_validation_job(spark: SparkSession, input_path: str, output: str,
     return drop_redelivered(stored) if mode == "append" else stored
 
 
-def compact_point_archive(spark: SparkSession, source: str, target: str,
-                          view: str | None = "point_archive_latest") -> DataFrame:
-    """Latest write per (taxi_id, utc) into a new location; the source is left as it is.
+def _compacted(latest: DataFrame, source: str, target: str) -> DataFrame:
+    """Readers of ``published(spark, target)`` find the archive itself until its compacted form is complete."""
+    spark = latest.sparkSession
+    if not current(spark, target)[1]:
+        switch(spark, target, [source])
+    return publish(spark, target, latest)
 
-    Readers switch by name: ``view`` is (re)pointed at the new table.
+
+def compact_point_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Latest write per (taxi_id, utc) as a new version of ``target``; the source is left as it is.
+
+    Sessions that read ``versioned.published(spark, target)`` get the new table from then on.
     """
-    latest_point_versions(read_point_archive(spark, source)).write.mode("errorifexists").parquet(target)
-    out = spark.read.parquet(target)
-    if view:
-        out.createOrReplaceTempView(view)
-    return out
-
-
-def compact_segment_archive(spark: SparkSession, source: str, target: str,
-                            view: str | None = "segment_archive_latest") -> DataFrame:
-    """Latest write per (code, taxi_id) into a new location; the source is left as it is."""
-    compact_segments(read_segment_archive(spark, source)).write.mode("errorifexists").parquet(target)
-    out = spark.read.parquet(target)
-    if view:
-        out.createOrReplaceTempView(view)
-    return out
+    return _compacted(latest_point_versions(read_point_archive(spark, source)), source, target)
+
+
+def compact_segment_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Latest write per (code, taxi_id) as a new version of ``target``; the source is left as it is."""
+    return _compacted(compact_segments(read_segment_archive(spark, source)), source, target)
 
 
 JOBS = {

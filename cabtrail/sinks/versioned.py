@@ -24,7 +24,7 @@ from cabtrail.sinks.tables import TableSpec, write_table
 LOG = "version long, folders array<string>, folded long"
 
 
-def _found(spark: SparkSession, pattern: str) -> list[str]:
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern, on whatever file system it names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return [s.getPath().toString() for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []]
@@ -36,7 +36,7 @@ def _log(root: str) -> str:
 
 def current(spark: SparkSession, root: str) -> tuple[int, list[str], int]:
     """The latest version of a table: its number, its folders and the last micro-batch in them."""
-    if not _found(spark, _log(root)):
+    if not found_paths(spark, _log(root)):
         return 0, [], -1
     last = spark.read.schema(LOG).parquet(_log(root)).orderBy(F.desc("version")).first()
     return last.version, last.folders, last.folded
@@ -48,9 +48,22 @@ def switch(spark: SparkSession, root: str, folders: list[str], folded: int = -1)
     spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(_log(root))
 
 
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`publish` or :func:`switch` last named, as it is stored."""
+    return spark.read.parquet(*current(spark, root)[1])
+
+
+def publish(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows``, of any columns, as the whole table and switch readers of all sessions to it."""
+    folder = f"{root}/_table/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    switch(spark, root, [folder])
+    return published(spark, root)
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Micro-batches that are stored whole."""
-    return sorted(int(p.rsplit("batch_id=", 1)[1].split("/")[0]) for p in _found(spark, f"{root}/batch_id=*/_SUCCESS"))
+    return sorted(int(p.rsplit("batch_id=", 1)[1].split("/")[0]) for p in found_paths(spark, f"{root}/batch_id=*/_SUCCESS"))
 
 
 def resolved(rows: DataFrame, spec: TableSpec) -> DataFrame:

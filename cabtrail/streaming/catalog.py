@@ -175,8 +175,6 @@ def occupancy_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "segment_stream")
     run_windowed_to_end(spark, sj.segment_stream, data_dir, root)
-    run_to_end(sj.quarantine_stream, feed_stream(spark, data_dir), f"{root}/_quarantine_run",
-               output_root=root)
     return tb.read_table(spark, tb.SEGMENT_TABLE, f"{root}/segment_table")
 
 

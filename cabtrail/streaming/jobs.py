@@ -15,22 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabtrail.functions.timekeys import DAY_FORMAT, MINUTE_FORMAT, format_millis, segment_code
+from cabtrail.functions.timekeys import DAY_FORMAT, HALF_HOUR_MS, MINUTE_FORMAT, format_millis
 from cabtrail.functions.vehicles import vehicle_id
+from cabtrail.operators.closing import window_end
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence
 from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
 from cabtrail.operators.occupancy import ARRIVAL_ORDER, occupancy_changes
 from cabtrail.operators.sampling import simple_points
+from cabtrail.operators.segments import segment_rows
 from cabtrail.schemas import POINT_WITH_CELL_COLUMNS, SEGMENT_POINT
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents
-from cabtrail.sinks.versioned import compact, resolved
+from cabtrail.sinks.versioned import compact, found_paths, resolved
 from cabtrail.streaming.sources import MAX_OFFSETS_PER_TRIGGER, stream_kafka_lines, stream_topic_files
 
 DEFAULT_TRIGGER = "10 seconds"
 WATERMARK_DELAY = "120 seconds"
 #: A micro-batch's arrival range is cut into so many pieces, which spreads each taxi over tasks.
 BATCH_CHUNKS = 1000
+#: A watermark in epoch milliseconds that no window has passed.
+BEFORE_ALL_TIME = -2**62
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -226,27 +230,43 @@ def _guarded(fence: Fence) -> F.Column:
 
 def segment_stream(lines: DataFrame, output: str, checkpoint: str,
                    trigger: str | None = DEFAULT_TRIGGER, tz: str = "UTC",
-                   delay: str = WATERMARK_DELAY, window: str = "30 minutes",
+                   delay: str = WATERMARK_DELAY, window_ms: int = HALF_HOUR_MS,
                    preview_rows: int = 10, fence: Fence = OPEN_FENCE) -> StreamingQuery:
-    """30-minute windows per (cell, taxi), each emitted once when the watermark passes its end."""
-    pts = _watermarked_points(lines, tz, delay).filter(_guarded(fence))
-    point = F.struct(*[F.col(f.name) for f in SEGMENT_POINT.fields])
-    agg = (pts.groupBy(F.window("event_time", window).alias("w"), "cell_id", "taxi_id")
-           .agg(F.array_sort(F.collect_set(F.struct(F.col("utc").alias("_u"), F.col("seq").alias("_s"),
-                                                    point.alias("_p")))).alias("_pts")))
-    rows = agg.select(
-        segment_code(F.unix_millis(F.col("w.start")), F.col("cell_id"), 1000).alias("code"),
-        "taxi_id", F.transform("_pts", lambda x: x["_p"]).alias("points"))
-    rows = rows.select(F.substring("code", 1, 8).alias("day"), "code", "taxi_id",
-                       F.size("points").alias("n_points"), "points")
+    """Half-hour windows per (cell, taxi), each written once when the watermark has passed its end.
+
+    The watermark is the greatest time of all parsed lines, fenced or not, less ``delay``. A point whose
+    window it had passed in an earlier micro-batch goes to ``<output>/late_points``. Other points
+    wait in ``<output>/waiting``, by the end of their window, so that what passes from one micro-batch to the
+    next is a single number. A replayed micro-batch adds its points again, and segments count each once.
+    """
+    fields = [f.name for f in SEGMENT_POINT.fields]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, state, waiting = batch.sparkSession, f"{checkpoint}/watermark", f"{output}/waiting"
         batch = batch.persist()
-        if preview_rows:
-            batch.show(preview_rows, truncate=False)
-        _write_batch(batch, f"{output}/segment_table", batch_id, "day")
+        parsed, points = _points(batch, tz)
+        _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
+        before = spark.read.schema("passed long").parquet(f"{state}/{(batch_id - 1) % 2}").first().passed if batch_id else BEFORE_ALL_TIME
+        reached = F.unix_millis(F.timestamp_millis(F.max("utc")) - F.expr(f"interval {delay}"))
+        now = max(before, points.agg(F.coalesce(reached, F.lit(before))).first()[0])
+        spark.createDataFrame([(now,)], "passed long").coalesce(1).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+
+        fenced = points.filter(fence.contains()).select(*fields, window_end("utc", window_ms).alias("end"))
+        _write_batch(fenced.filter(F.col("end") <= before).drop("end"), f"{output}/late_points", batch_id)
+        fenced.filter(F.col("end") > before).write.mode("append").partitionBy("end").parquet(waiting)
         batch.unpersist()
-    return _start(rows, sink, checkpoint, trigger)
+
+        closed = [p for p in found_paths(spark, f"{waiting}/end=*") if before < int(p.rsplit("=", 1)[1]) <= now]
+        complete = spark.read.schema(SEGMENT_POINT).parquet(*closed) if closed else spark.createDataFrame([], SEGMENT_POINT)
+        _write_batch(segment_rows(complete, window_ms), f"{output}/segment_table", batch_id, "day")
+        if preview_rows:
+            tb.read_table(spark, tb.SEGMENT_TABLE, batch_path(f"{output}/segment_table", batch_id)).show(preview_rows, truncate=False)
+    return _start(lines.select("seq", "value"), sink, checkpoint, trigger)
+
+
+def late_points(spark: SparkSession, output: str) -> DataFrame:
+    """The points that came too late for their segment, each once."""
+    return spark.read.schema(SEGMENT_POINT).parquet(f"{output}/late_points").dropDuplicates(["seq"])
 
 
 def first_point_sample_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -322,8 +342,8 @@ STREAMS = {
 WINDOWED = {"segment", "first_point_sample"}
 FENCED = {*STREAMS} - {"lines", "watermark", "quarantine"}
 
-# Stateful jobs whose output holds only points; their rejects come from a companion query.
-WITH_QUARANTINE = {"segment", "occupancy_change"}
+# Jobs whose output holds only points; their rejects come from a companion query.
+WITH_QUARANTINE = {"occupancy_change"}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -367,6 +387,8 @@ def main(argv: list[str] | None = None) -> None:
                                          trigger=trigger))
     for query in queries:
         query.awaitTermination()
+    if args.job == "segment":
+        print(f"segment: {late_points(spark, args.output).count()} points came too late, see {args.output}/late_points")
 
 
 if __name__ == "__main__":

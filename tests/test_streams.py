@@ -66,21 +66,50 @@ def test_occupancy_stream_resumes_with_last_values(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(0, 1), (2, -1), (5, 1), (8, -1)]
 
 
-def test_late_rows_are_counted_over_all_batches(spark, tmp_path):
-    """Made-up lines, one a micro-batch: after a jump of two hours come three more of the first half hour.
-
-    The first of them is in time, since its window closes only at the end of that micro-batch.
-    """
-    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
-    for i, time in enumerate(["08:00:00", "10:00:00", "08:00:01", "08:00:02", "08:00:03"]):
+def _one_line_batches(spark, feed, times, start=0):
+    """Made-up lines of one taxi, each a file of its own."""
+    for i, time in enumerate(times, start):
         row = spark.createDataFrame([(i, f"T1,2024-01-01 {time},114.36,30.53,90,30,1,x")], "seq long, value string")
         row.withColumn("broker_time", F.current_timestamp()).coalesce(1).write.parquet(f"{feed}/part_{i}")
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
-    try:
-        lines = stream_topic_files(spark, feed, max_files_per_trigger=1, recursive=True)
-        assert run_to_end(sj.segment_stream, lines, root) == 2
-    finally:
-        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_every_late_point_is_kept_and_counted(spark, tmp_path, capsys):
+    """After a jump of two hours come three more lines of the first half hour."""
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    _one_line_batches(spark, feed, ["08:00:00", "10:00:00", "08:00:01", "08:00:02", "08:00:03"])
+    sj.main(["segment", "--folder", feed, "--output", root, "--checkpoint", f"{root}/_ck", "--once", "--max-files-per-trigger", "1"])
+    assert sorted(r.seq for r in sj.late_points(spark, root).collect()) == [2, 3, 4]
+    assert "3 points came too late" in capsys.readouterr().out
+    segment, = tb.read_table(spark, tb.SEGMENT_TABLE, f"{root}/segment_table").collect()
+    assert [p.seq for p in segment.points] == [0]
+
+
+def test_watermark_edges(spark, tmp_path):
+    """A window closes when the watermark, 120 s behind, reaches its end; one second before, it is open."""
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "out")
+    _one_line_batches(spark, feed, ["08:29:59", "08:31:59", "08:00:00", "08:32:00", "08:29:58"])
+    run_to_end(sj.segment_stream, stream_topic_files(spark, feed, max_files_per_trigger=1, recursive=True), root)
+    segment, = tb.read_table(spark, tb.SEGMENT_TABLE, f"{root}/segment_table").collect()
+    assert [p.seq for p in segment.points] == [2, 0]
+    assert [r.seq for r in sj.late_points(spark, root).collect()] == [4]
+
+
+def test_segment_stream_that_stops_and_resumes(spark, small_dir, tmp_path):
+    """A stop between micro-batches changes no row, and every fenced point is in a segment or among the late ones."""
+    feed, results = str(tmp_path / "feed"), []
+    _feed(spark, small_dir, feed, 4)
+    spark.createDataFrame([(-1, sj.end_marker_line())], "seq long, value string").coalesce(1).write.parquet(f"{feed}/part_end")
+    for name, stops in (("through", ["part_*"]), ("stopped", ["part_00[01]", "part_*"])):
+        root = str(tmp_path / name)
+        for pattern in stops:
+            run_to_end(sj.segment_stream, stream_topic_files(spark, f"{feed}/{pattern}", max_files_per_trigger=1), root, preview_rows=0)
+        segments = tb.read_table(spark, tb.SEGMENT_TABLE, f"{root}/segment_table")
+        results.append((spark_rows(segments), spark_rows(sj.late_points(spark, root))))
+        kept = [r.seq for r in segments.select(F.explode("points.seq").alias("seq")).collect()]
+        late = [r.seq for r in sj.late_points(spark, root).collect()]
+        every = catalog.segment_table(spark, small_dir).select(F.explode("points.seq").alias("seq"))
+        assert sorted(kept + late) == sorted(r.seq for r in every.collect())
+    assert results[0] == results[1]
 
 
 def test_segment_stream_single_batch_equals_table(spark, small_dir, tmp_path):

@@ -61,6 +61,18 @@ def test_compaction_is_idempotent(spark, odd_dir, tmp_path):
     assert spark_rows(first) == spark_rows(second)
 
 
+def test_readers_in_other_sessions_switch_to_the_compacted_archive(spark, odd_dir, tmp_path):
+    from cabtrail.sinks.versioned import current, published, switch
+    target, source, other = str(tmp_path / "segments"), f"{odd_dir}/segment_archive.parquet", spark.newSession()
+    switch(spark, target, [source])
+    before = published(other, target).count()
+    compacted = spark_rows(jobs.compact_segment_archive(spark, source, target))
+    assert spark_rows(published(other, target)) == compacted and len(compacted) < before
+    assert spark.read.parquet(source).count() == before
+    jobs.compact_segment_archive(other, current(spark, target)[1][0], target)
+    assert spark_rows(published(spark, target)) == compacted
+
+
 def test_daily_qualifier_order_is_time_order(spark, small_dir):
     from cabtrail.plans import catalog
     t = catalog.daily_trajectory_table(spark, small_dir)

@@ -251,28 +251,37 @@ def taxi_day_activity(spark, data_dir):
 
 # ---- exports -----------------------------------------------------------------------------
 
+def _stored_once(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows that both files and a result are made from, stored so that the feed is parsed once."""
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.parquet(f"{folder}/rows")
+
+
 def csv_export(spark, data_dir):
-    out = f"{run_dir(spark, 'csv_export')}/lines"
-    lines = exports.csv_lines(drop_redelivered(ingest_points(_raw_lines(spark, data_dir))))
-    exports.write_csv_lines(lines, out)
+    out = run_dir(spark, "csv_export")
+    lines = _stored_once(exports.csv_lines(drop_redelivered(ingest_points(_raw_lines(spark, data_dir)))), out)
+    exports.write_csv_lines(lines, f"{out}/lines")
     return lines
 
 
 def point_avro_export(spark, data_dir):
-    pts = _points(spark, data_dir)
-    exports.write_point_avro(pts, f"{run_dir(spark, 'point_avro')}/points")
+    out = run_dir(spark, "point_avro")
+    pts = _stored_once(_points(spark, data_dir), out)
+    exports.write_point_avro(pts, f"{out}/points")
     return exports.point_payloads(pts)
 
 
 def simple_point_avro_export(spark, data_dir):
-    slim = slim_points(_closed_points(spark, data_dir))
-    exports.write_simple_point_avro(slim, f"{run_dir(spark, 'simple_point_avro')}/points")
+    out = run_dir(spark, "simple_point_avro")
+    slim = _stored_once(slim_points(_closed_points(spark, data_dir)), out)
+    exports.write_simple_point_avro(slim, f"{out}/points")
     return exports.simple_point_payloads(slim)
 
 
 def segment_avro_export(spark, data_dir):
-    segs = segment_table(spark, data_dir)
-    exports.write_segment_avro(segs, f"{run_dir(spark, 'segment_avro')}/segments")
+    out = run_dir(spark, "segment_avro")
+    segs = _stored_once(segment_table(spark, data_dir), out)
+    exports.write_segment_avro(segs, f"{out}/segments")
     return exports.segment_payloads(segs)
 
 

@@ -66,10 +66,10 @@ def point_archive_job(spark: SparkSession, input_path: str, output: str, mode: s
     """Lines → points inside the open fence → point table keyed by (cell8, utc, taxi_id)."""
     parsed = _parse(spark, input_path, tz)
     quarantine(parsed, output, mode)
-    fenced = within(accepted(parsed), fence)
-    preview(fenced, preview_rows)
-    tb.write_table(tb.point_table_rows(fenced), tb.POINT_TABLE, f"{output}/point_table", mode)
-    return tb.read_table(spark, tb.POINT_TABLE, f"{output}/point_table", resolve=(mode == "append"))
+    tb.write_table(tb.point_table_rows(within(accepted(parsed), fence)), tb.POINT_TABLE, f"{output}/point_table", mode)
+    stored = tb.read_table(spark, tb.POINT_TABLE, f"{output}/point_table", resolve=(mode == "append"))
+    preview(stored, preview_rows)
+    return stored
 
 
 def segment_job(spark: SparkSession, input_path: str, output: str, mode: str = "overwrite",

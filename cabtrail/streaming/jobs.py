@@ -27,6 +27,7 @@ from cabtrail.schemas import POINT_WITH_CELL_COLUMNS, SEGMENT_POINT
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.documents import documents
 from cabtrail.sinks.versioned import compact, found_paths, resolved
+from cabtrail.sources.lines import spread
 from cabtrail.streaming.sources import MAX_OFFSETS_PER_TRIGGER, stream_kafka_lines, stream_topic_files
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -235,15 +236,15 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
     """Half-hour windows per (cell, taxi), each written once when the watermark has passed its end.
 
     The watermark is the greatest time of all parsed lines, fenced or not, less ``delay``. A point whose
-    window it had passed in an earlier micro-batch goes to ``<output>/late_points``. Other points
-    wait in ``<output>/waiting``, by the end of their window, so that what passes from one micro-batch to the
-    next is a single number. A replayed micro-batch adds its points again, and segments count each once.
+    window it had passed in an earlier micro-batch goes to ``<output>/late_points``. Points of windows
+    still open wait in ``<output>/waiting``, by the end of their window, so that what passes from one
+    micro-batch to the next is a single number. A replayed micro-batch adds its points again, and segments count each once.
     """
     fields = [f.name for f in SEGMENT_POINT.fields]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, state, waiting = batch.sparkSession, f"{checkpoint}/watermark", f"{output}/waiting"
-        batch = batch.persist()
+        batch = spread(batch).persist()
         parsed, points = _points(batch, tz)
         _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
         before = spark.read.schema("passed long").parquet(f"{state}/{(batch_id - 1) % 2}").first().passed if batch_id else BEFORE_ALL_TIME
@@ -253,12 +254,14 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
 
         fenced = points.filter(fence.contains()).select(*fields, window_end("utc", window_ms).alias("end"))
         _write_batch(fenced.filter(F.col("end") <= before).drop("end"), f"{output}/late_points", batch_id)
-        fenced.filter(F.col("end") > before).write.mode("append").partitionBy("end").parquet(waiting)
-        batch.unpersist()
+        fenced.filter(F.col("end") > now).write.mode("append").partitionBy("end").parquet(waiting)
 
+        complete = fenced.filter((F.col("end") > before) & (F.col("end") <= now)).drop("end")
         closed = [p for p in found_paths(spark, f"{waiting}/end=*") if before < int(p.rsplit("=", 1)[1]) <= now]
-        complete = spark.read.schema(SEGMENT_POINT).parquet(*closed) if closed else spark.createDataFrame([], SEGMENT_POINT)
+        if closed:
+            complete = complete.unionByName(spark.read.schema(SEGMENT_POINT).parquet(*closed))
         _write_batch(segment_rows(complete, window_ms), f"{output}/segment_table", batch_id, "day")
+        batch.unpersist()
         if preview_rows:
             tb.read_table(spark, tb.SEGMENT_TABLE, batch_path(f"{output}/segment_table", batch_id)).show(preview_rows, truncate=False)
     return _start(lines.select("seq", "value"), sink, checkpoint, trigger)

@@ -37,10 +37,11 @@ def integer_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
 def _blocks(vectors: DataFrame, name: str) -> DataFrame:
     """Vectors of like length and equal dimension in blocks of bounded size, packed into bytes.
 
-    ``vectors`` has ``least``, the score that a query's further answers must reach.
+    ``vectors`` has ``least`` and ``bar``: a query's further answers must beat that score, or equal it
+    with a smaller id.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    sized = vectors.select("vec_id", "vector", length.alias("length"), F.size("vector").alias("dim"), "least")
+    sized = vectors.select("vec_id", "vector", length.alias("length"), F.size("vector").alias("dim"), "least", "bar")
     parts = max(1, -(-vectors.count() // BLOCK_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,17 +49,17 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
             dims = batch.column("dim").to_numpy()
             for dim in np.unique(dims):
                 part = batch.filter(pa.array(dims == dim))
-                packed = [part.column("vec_id").to_numpy(), part.column("vector").flatten().to_numpy(), part.column("least").to_numpy()]
+                packed = [part.column("vec_id").to_numpy(), part.column("vector").flatten().to_numpy(), part.column("least").to_numpy(), part.column("bar").to_numpy()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(dim)], pa.int32()), pa.array([float(part.column("length").to_numpy().max())]),
                      *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
-                    names=["dim", "longest", "ids", "values", "least"])
+                    names=["dim", "longest", "ids", "values", "least", "bar"])
 
     rows = (sized.repartitionByRange(parts, F.desc("length"), "vec_id").dropDuplicates(["length", "vec_id", "vector"])
             .sortWithinPartitions(F.desc("length"), "vec_id")
-            .mapInArrow(run, "dim int, longest double, ids binary, values binary, least binary"))
+            .mapInArrow(run, "dim int, longest double, ids binary, values binary, least binary, bar binary"))
     return rows.select("dim", F.monotonically_increasing_id().alias(f"{name}_block"),
-                       *[F.col(c).alias(f"{name}_{c}") for c in ("longest", "ids", "values", "least")])
+                       *[F.col(c).alias(f"{name}_{c}") for c in ("longest", "ids", "values", "least", "bar")])
 
 
 def _best_rows(query_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
@@ -95,7 +96,7 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
         ids, query_ids = np.frombuffer(row["c_ids"], np.int64), np.frombuffer(row["q_ids"], np.int64)
         values = np.frombuffer(row["c_values"], np.float64).reshape(len(ids), row["dim"])
         queries = np.frombuffer(row["q_values"], np.float64).reshape(len(query_ids), row["dim"])
-        least = np.frombuffer(row["q_least"], np.float64)
+        least, bar = np.frombuffer(row["q_least"], np.float64), np.frombuffer(row["q_bar"], np.int64)
         cosine = least / np.maximum(np.linalg.norm(queries, axis=1) * row["c_longest"], 1e-300)
         found = [_best_rows(query_ids[:0], np.zeros((0, 0)), ids, k)]
         for start in range(0, len(query_ids), 256):
@@ -106,13 +107,24 @@ def _search(pairs: DataFrame, k: int) -> DataFrame:
             for i in np.flatnonzero(sharp):
                 near = _near(values, queries[at[i]], cosine[at[i]])
                 scores[i, near] = values[near] @ queries[at[i]]
-            scores[(query_ids[at][:, None] == ids[None, :]) | (scores < least[at][:, None])] = -np.inf
+            beaten = (scores < least[at][:, None]) | (scores == least[at][:, None]) & (ids[None, :] >= bar[at][:, None])
+            scores[(query_ids[at][:, None] == ids[None, :]) | beaten] = -np.inf
             found.append(_best_rows(query_ids[at], scores, ids, k))
         return pa.Table.from_batches(found)
 
     return pairs.groupBy("q_block", "c_block").applyInArrow(run, "query_id long, vec_id long, score long")
 
 
+def _pairs(queries: DataFrame, candidates: DataFrame, salts: int) -> DataFrame:
+    """Every block of queries beside every block of candidates of its dimension.
+
+    Mostly all vectors have one dimension, so candidates are dealt over ``salts`` keys, and queries go to each.
+    """
+    salt = F.pmod(F.xxhash64("c_block"), F.lit(salts)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    return queries.withColumn("salt", every).join(candidates.withColumn("salt", salt), ["dim", "salt"]).drop("salt")
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
@@ -128,19 +140,20 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     queries meets every block of candidates, so the work is their product.
     """
     spark, folder = vectors.sparkSession, run_dir(vectors.sparkSession, "top-products")
-    nothing = F.lit(float("-inf"))
-    _blocks(vectors.withColumn("least", nothing), "c").write.parquet(f"{folder}/candidates")
+    open_to_all = {"least": F.lit(float("-inf")), "bar": F.lit(0).cast("long")}
+    _blocks(vectors.withColumns(open_to_all), "c").write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
+    salts = max(1, min(candidates.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     longest = candidates.groupBy("dim").agg(F.max_by("c_block", F.struct("c_longest", -F.col("c_block"))).alias("c_block"))
 
     first = candidates.join(longest, ["dim", "c_block"], "left_semi")
-    _ranked(_search(_blocks(queries.withColumn("least", nothing), "q").join(first, "dim"), k), k).write.parquet(f"{folder}/first")
+    _ranked(_search(_pairs(_blocks(queries.withColumns(open_to_all), "q"), first, 1), k), k).write.parquet(f"{folder}/first")
     found = spark.read.parquet(f"{folder}/first")
-    to_beat = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"))
+    to_beat = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("least"), F.col("vec_id").alias("bar"))
 
-    sharper = queries.join(to_beat, "vec_id", "left").withColumn("least", F.coalesce("least", nothing))
+    sharper = queries.join(to_beat, "vec_id", "left").withColumns({c: F.coalesce(c, value) for c, value in open_to_all.items()})
     rest = candidates.join(longest, ["dim", "c_block"], "left_anti")
-    every = found.select("query_id", "vec_id", "score").union(_search(_blocks(sharper, "q").join(rest, "dim"), k))
+    every = found.select("query_id", "vec_id", "score").union(_search(_pairs(_blocks(sharper, "q"), rest, salts), k))
     return _ranked(every, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 from math import floor
 
+from pyspark.sql import functions as F
+
 from cabtrail.llm import vector_search
 from cabtrail.llm.chat import chat_texts
 from cabtrail.llm.mixing import fitted_rates, group_targets, mixed, mixing_probabilities
@@ -99,3 +101,12 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     found = vector_search.nearest_embeddings(table).select("query_id", "rank", "vec_id", "score").collect()
     assert sorted(map(tuple, found)) == sorted(want)
     assert vector_search.nearest_embeddings(table.limit(0)).count() == 0
+
+
+def test_ties_over_many_blocks_go_to_the_smallest_ids(spark, monkeypatch):
+    """Made-up vectors, all alike and in many blocks: only ids decide."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 30)
+    table = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0), F.lit(0.5)).alias("embedding"))
+    found = vector_search.nearest_embeddings(table, every=100, k=5).collect()
+    expected = {(q, [i for i in range(6) if i != q][r], r + 1) for q in (0, 100, 200, 300) for r in range(5)}
+    assert {(r.query_id, r.vec_id, r.rank) for r in found} == expected and len(found) == 20

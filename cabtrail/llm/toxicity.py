@@ -24,7 +24,6 @@ from cabtrail.llm.batches import slices, with_columns
 
 #: Labelled rows that the index holds at most, chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
 #: Least share of positive labels among the examples that hold a term; common words, which
 #: any large sample links weakly with the label, stay out.
 MIN_SHARE = 0.5
@@ -128,7 +127,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
     """Build the index from rows of ``labels`` with a label of 0 or 1 and a text in ``docs``.
 
     More than ``max_examples`` rows are sampled by a hash of their id, which bounds what is
-    sent to the driver and to every task. Without labels, every score is the background rate.
+    sent to the driver and to every task, their marking terms included. Without labels, every score is the background rate.
     """
     chosen = (labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples).dropDuplicates(["doc_id"]))
@@ -150,7 +149,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", max
                .agg(F.sum("label").alias("both"), F.count(F.lit(1)).alias("n"))
                .filter((F.col("both") > 1) & (F.col("both") >= MIN_SHARE * F.col("n")))
                .withColumn("ratio", _association(F.col("both"), F.col("n"), float(totals[1]), float(totals[0]))))
-    terms = [r.term for r in counted.filter(F.col("ratio") >= MIN_ASSOCIATION).orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()]
+    terms = [r.term for r in counted.filter(F.col("ratio") >= MIN_ASSOCIATION).collect()]
     marked = F.map_filter("terms", lambda term, _: term.isin(terms) if terms else F.lit(False))
     words = F.aggregate(F.map_values("terms"), F.lit(0).cast("long"), lambda total, n: total + n)
     rows = examples.select("doc_id", "label", marked, words).collect()

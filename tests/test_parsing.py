@@ -89,3 +89,11 @@ def test_legacy_agrees_on_clean_lines(spark, odd_dir):
     cols = ["seq", "taxi_id", "time", "lon", "lat", "direction", "speed", "passenger", "utc", "cell_id"]
     diff = clean.select(*cols).exceptAll(legacy.select(*cols))
     assert diff.count() == 0
+
+
+def test_lenient_parser_reads_each_token_once(spark):
+    """Repeated patterns made a line cost many times what the strict parser needs."""
+    lines = spark.createDataFrame([(1, BASE)], "seq long, value string")
+    plan = legacy_parse(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
+    assert plan.count("[fFdD]$") == 4

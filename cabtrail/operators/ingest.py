@@ -45,6 +45,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNotNull()).select("seq", "value", "reject_reason")
 
 
+def parse_to_keep(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Every parsed line with its cell, to be stored or cached and then split by :func:`accepted` and :func:`rejected`.
+
+    Only rejected lines keep their text; the fields of the others hold all of theirs.
+    """
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    return with_cell(parse_lines(lines, tz)).withColumn("value", text)
+
+
 def ingest_points(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Typed points of the lines that parse; one row per input row."""
     return accepted(parse_lines(lines, tz))

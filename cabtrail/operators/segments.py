@@ -42,7 +42,7 @@ def _sorted_points(point: F.Column) -> F.Column:
     A message delivered twice is the same ``seq`` with the same fields, so
     the set absorbs redelivered copies without a separate shuffle.
     """
-    ordered = F.array_sort(F.collect_set(F.struct(F.col("utc").alias("_u"),
+    ordered = F.sort_array(F.collect_set(F.struct(F.col("utc").alias("_u"),
                                                   F.col("seq").alias("_s"),
                                                   point.alias("_p"))))
     return F.transform(ordered, lambda x: x["_p"])
@@ -51,7 +51,7 @@ def _sorted_points(point: F.Column) -> F.Column:
 def ordered_points(points: F.Column, *order: str) -> F.Column:
     """A list of points in the order of their fields, by default (utc, seq)."""
     keyed = F.transform(points, lambda p: F.struct(*[p[c].alias(f"_{c}") for c in order or ("utc", "seq")], p.alias("_p")))
-    return F.transform(F.array_sort(keyed), lambda x: x["_p"])
+    return F.transform(F.sort_array(keyed), lambda x: x["_p"])
 
 
 def segment_rows(points: DataFrame, window_ms: int = HALF_HOUR_MS) -> DataFrame:

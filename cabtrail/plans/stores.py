@@ -15,13 +15,13 @@ from cabtrail.functions.geohash import covering_cells, with_geohash
 from cabtrail.functions.parsing import parse_time_utc_millis
 from cabtrail.functions.timekeys import DAY_FORMAT, format_millis
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence, within
-from cabtrail.operators.ingest import FINE_PRECISION, accepted, parse_lines, rejected, with_cell
+from cabtrail.operators.ingest import FINE_PRECISION, accepted, parse_to_keep, rejected, with_cell
 from cabtrail.operators.sampling import simple_points
 from cabtrail.operators.segments import ordered_points, segment_rows
 from cabtrail.sinks import tables as tb
 from cabtrail.sinks.exports import segment_payloads
 from cabtrail.sinks.versioned import merge_rows, read_versioned
-from cabtrail.sources.lines import read_topic_table
+from cabtrail.sources.lines import read_topic_table, spread
 
 TABLES = {"point": tb.POINT_TABLE, "segment": tb.SEGMENT_TABLE, "cell_minute": tb.CELL_MINUTE_TABLE, "day": tb.DAILY_TRAJECTORY_TABLE}
 
@@ -40,13 +40,13 @@ def merge_lines(spark: SparkSession, lines: DataFrame, output: str, run: str, tz
     """Merge messages into the point, segment, cell-minute and day tables under ``output``.
 
     The latest arrival per key wins, and segments gain the points they lack; so merging
-    messages that are stored already changes nothing. Bad lines go to ``rejects/<run>``, and the
-    parsed points to ``merged/<run>``, from where all four tables take them.
+    messages that are stored already changes nothing. Lines are parsed once, into ``merged/<run>``,
+    from where all four tables take their points and ``rejects/<run>`` the bad lines.
     """
-    parsed = parse_lines(lines, tz)
+    parse_to_keep(spread(lines.select("seq", "value")), tz).write.mode("overwrite").parquet(f"{output}/merged/{run}")
+    parsed = spark.read.parquet(f"{output}/merged/{run}")
     rejected(parsed).dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{output}/rejects/{run}")
-    with_cell(accepted(parsed)).write.mode("overwrite").parquet(f"{output}/merged/{run}")
-    points = spark.read.parquet(f"{output}/merged/{run}")
+    points = accepted(parsed, keep=("cell_id",))
     fenced, city = within(points, OPEN_FENCE), within(points, CITY_FENCE)
     rows = {"point": tb.point_table_rows(fenced), "segment": segment_rows(fenced),
             "cell_minute": tb.cell_minute_rows(simple_points(city, keep=("taxi_id",))), "day": tb.daily_trajectory_rows(city)}
@@ -56,7 +56,8 @@ def merge_lines(spark: SparkSession, lines: DataFrame, output: str, run: str, tz
 
 def stored_points(spark: SparkSession, output: str) -> DataFrame:
     """``table_name, row_key, taxi_id, utc, seq`` of every point in the four tables."""
-    read = {name: read_versioned(spark, spec, f"{output}/{name}") for name, spec in TABLES.items()}
+    fields = {"point": ("row_key", "seq"), "cell_minute": ("traj_id", "utc", "seq"), "day": ("taxi_id", "utc", "seq")}
+    read = {name: read_versioned(spark, spec, f"{output}/{name}", fields.get(name)) for name, spec in TABLES.items()}
     read["segment"] = read["segment"].select(F.col("code").alias("row_key"), "taxi_id", F.explode("points").alias("p")).select("row_key", "taxi_id", "p.utc", "p.seq")
     read["cell_minute"] = read["cell_minute"].withColumn("taxi_id", F.expr("substring(traj_id, 10)"))  # after the day and a hyphen
     found = None

@@ -13,6 +13,7 @@ Folders that no longer count stay until the operator of the table removes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +68,19 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def resolved(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key: the greatest in the table's order, or for segments all their points, each once."""
+    """One row per key: the greatest in the table's order, or for segments all their points, each once.
+
+    Other columns that ``rows`` lacks are left out.
+    """
     if "points" in spec.columns:
-        merged = rows.groupBy(*spec.key).agg(ordered_points(F.array_distinct(F.flatten(F.collect_list("points")))).alias("points"))
+        merged = rows.groupBy(*spec.key).agg(ordered_points(F.flatten(F.collect_list("points"))).alias("points"))
+        # Copies of a point are neighbours now, so no point is compared with all others.
+        first = lambda p, i: (i == 0) | ~p.eqNullSafe(F.get("points", i - 1))
+        merged = merged.withColumn("points", F.filter("points", first))
         return merged.select(F.substring("code", 1, 8).alias("day"), *spec.key, F.size("points").alias("n_points"), "points").select(*spec.columns)
-    others = [c for c in spec.columns if c not in spec.key]
+    others = [c for c in rows.columns if c not in spec.key]
     best = rows.groupBy(*spec.key).agg(F.max_by(F.struct(*others), F.struct(*spec.order)).alias("best"))
-    return best.select(*spec.key, "best.*").select(*spec.columns)
+    return best.select(*spec.key, "best.*").select(*[c for c in spec.columns if c in rows.columns])
 
 
 def _stored(spark: SparkSession, spec: TableSpec, root: str) -> tuple[list[DataFrame], list[int]]:
@@ -86,11 +93,16 @@ def _stored(spark: SparkSession, spec: TableSpec, root: str) -> tuple[list[DataF
     return parts, [folded, *fresh]
 
 
-def read_versioned(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
-    """The table as it is now, one row per key. An unused folder gives an empty table."""
+def read_versioned(spark: SparkSession, spec: TableSpec, root: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """The table as it is now, one row per key. An unused folder gives an empty table.
+
+    With ``fields``, which must hold those that order the rows of a key, only they and the key are read.
+    """
     parts, _ = _stored(spark, spec, root)
     if not parts:
-        return spark.createDataFrame([], spec.schema)
+        parts = [spark.createDataFrame([], spec.schema)]
+    if fields is not None:
+        parts = [part.select(*dict.fromkeys([*spec.key, *fields])) for part in parts]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)

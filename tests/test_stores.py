@@ -142,3 +142,12 @@ def test_trip_flows_roll_up(spark, small_dir):
     made = spark.createDataFrame(rows, "taxi_id string, start_utc long, end_utc long").selectExpr("*", "30.5 start_lat", "114.4 start_lon", "30.5 end_lat", "114.4 end_lon")
     flow, = trip_flows(made.withColumns({c: F.col(c).cast("double") for c in ("start_lat", "start_lon", "end_lat", "end_lon")})).collect()
     assert (flow.hour, flow.n_trips, flow.mean_minutes) == ("2024010110", 2, 1.0)
+
+
+def test_stored_points_read_only_their_own_fields(spark, small_dir, tmp_path):
+    root = str(tmp_path / "tables")
+    for partition in (7, 8):
+        stores.merge_lines(spark, stores.topic_range(spark, q.lines_path(small_dir), partition), root, f"run{partition}")
+    plan = stores.stored_points(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "line#" in step and "Relation" not in step]
+    assert "array_distinct" not in plan  # compares every point of a segment with all others

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import threading
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def run_to_end(start: Callable[..., object], lines: DataFrame, root: str,
 
 def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folder: str, root: str,
                         pattern: str = FEED_FILE, max_files_per_trigger: int | None = None,
-                        recursive: bool = False, **kwargs) -> int:
+                        recursive: bool = False, arrivals: Iterable[object] | None = None, **kwargs) -> int:
     """Run a windowed stream over a finite feed, then close every window with a marker line.
 
     The marker arrives through a second file source in ``<root>/_control``.
@@ -90,7 +90,9 @@ def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folde
     the watermark moves only after the batch, so no line of it is late,
     and the following no-data batch emits every window. When the feed is
     read in several micro-batches the marker is sent after the last one
-    and the query is resumed from its checkpoint. Returns the number of
+    and the query is resumed from its checkpoint. A feed that is still arriving
+    passes ``arrivals``, each step of which adds files to the folder; what one
+    step adds is read before the next. Returns the number of
     rows dropped as late, which is also stored in ``<root>/_late_rows``.
     """
     control = f"{root}/_control"
@@ -103,12 +105,12 @@ def run_windowed_to_end(spark: SparkSession, start: Callable[..., object], folde
         return feed_stream(spark, folder, pattern, max_files_per_trigger, recursive).unionByName(
             stream_topic_files(spark, control))
 
-    if max_files_per_trigger is None:
+    if max_files_per_trigger is None and arrivals is None:
         marker.write.mode("overwrite").parquet(control)
         dropped = run_to_end(start, lines(), root, **kwargs)
     else:
         spark.createDataFrame([], GPS_LINES).write.mode("overwrite").parquet(control)
-        dropped = run_to_end(start, lines(), root, **kwargs)
+        dropped = sum(run_to_end(start, lines(), root, **kwargs) for _ in arrivals or [None])
         marker.write.mode("append").parquet(control)
         dropped += run_to_end(start, lines(), root, **kwargs)
     # The count of late rows is kept beside the output for operators.

@@ -19,7 +19,7 @@ from cabtrail.functions.timekeys import DAY_FORMAT, HALF_HOUR_MS, MINUTE_FORMAT,
 from cabtrail.functions.vehicles import vehicle_id
 from cabtrail.operators.closing import window_end
 from cabtrail.operators.fences import CITY_FENCE, OPEN_FENCE, Fence
-from cabtrail.operators.ingest import accepted, parse_lines, rejected, with_cell
+from cabtrail.operators.ingest import accepted, parse_lines, parse_to_keep, rejected, with_cell
 from cabtrail.operators.occupancy import ARRIVAL_ORDER, occupancy_changes
 from cabtrail.operators.sampling import simple_points
 from cabtrail.operators.segments import segment_rows
@@ -244,8 +244,8 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark, state, waiting = batch.sparkSession, f"{checkpoint}/watermark", f"{output}/waiting"
-        batch = spread(batch).persist()
-        parsed, points = _points(batch, tz)
+        parsed = parse_to_keep(spread(batch), tz).persist()
+        points = accepted(parsed, keep=("cell_id",))
         _write_batch(rejected(parsed), f"{output}/rejects", batch_id)
         before = spark.read.schema("passed long").parquet(f"{state}/{(batch_id - 1) % 2}").first().passed if batch_id else BEFORE_ALL_TIME
         reached = F.unix_millis(F.timestamp_millis(F.max("utc")) - F.expr(f"interval {delay}"))
@@ -261,7 +261,7 @@ def segment_stream(lines: DataFrame, output: str, checkpoint: str,
         if closed:
             complete = complete.unionByName(spark.read.schema(SEGMENT_POINT).parquet(*closed))
         _write_batch(segment_rows(complete, window_ms), f"{output}/segment_table", batch_id, "day")
-        batch.unpersist()
+        parsed.unpersist()
         if preview_rows:
             tb.read_table(spark, tb.SEGMENT_TABLE, batch_path(f"{output}/segment_table", batch_id)).show(preview_rows, truncate=False)
     return _start(lines.select("seq", "value"), sink, checkpoint, trigger)

@@ -27,10 +27,11 @@ def slices(texts: pa.Array, most: int = SLICE_CHARS) -> Iterator[tuple[int, int]
 
 
 def with_columns(df: DataFrame, column: str, fields: list[T.StructField],
-                 compute: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+                 compute: Callable[[], Callable[[pa.Array], list[pa.Array]]], most: int = SLICE_CHARS) -> DataFrame:
     """``df`` with ``fields`` added, computed from ``column``; a column of such a name is replaced.
 
-    ``compute()`` runs once a task and returns the function that gets each slice of the column.
+    ``compute()`` runs once a task and returns the function that gets each slice of the column,
+    of ``most`` bytes unless a single text is longer.
     """
     kept = df.drop(*[f.name for f in fields if f.name != column])
     names = [f.name for f in fields]
@@ -39,7 +40,7 @@ def with_columns(df: DataFrame, column: str, fields: list[T.StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = compute()
         for batch in batches:
-            for start, end in slices(batch.column(at)):
+            for start, end in slices(batch.column(at), most):
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, *each(part.column(at))],
                                                  names=[*part.schema.names, *names])

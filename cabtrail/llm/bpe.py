@@ -8,7 +8,6 @@ Tokens are ``str``. Byte-level vocabularies use Latin-1, one character a byte.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import ahocorasick
 
@@ -18,24 +17,6 @@ MEMO_ENTRIES = 200_000
 Edge = list[tuple[str, float]]
 
 
-class Memo(dict):
-    """Results of ``compute`` by argument. Those not asked for while ``size`` new ones came are forgotten."""
-
-    def __init__(self, compute: Callable, size: int = MEMO_ENTRIES // 2):
-        super().__init__()
-        self.compute, self.size, self.older = compute, size, {}
-
-    def __missing__(self, key):
-        found = self.older.get(key)
-        if found is None:
-            found = self.compute(key)
-        if len(self) >= self.size:
-            self.older = self.copy()
-            self.clear()
-        self[key] = found
-        return found
-
-
 class MergeTable:
     """Ranked tokens (a lower rank merges first) with memoised border checks."""
 
@@ -84,10 +65,11 @@ class MergeTable:
         if known is None:
             if len(self._pairs) >= MEMO_ENTRIES:
                 self._pairs.clear()
-            known = self._pairs[first, second] = self._no_merge_across(first, second)
+            known = self._pairs[first, second] = self.no_merge_across(first, second)
         return known
 
-    def _no_merge_across(self, first: str, second: str) -> bool:
+    def no_merge_across(self, first: str, second: str) -> bool:
+        """:meth:`compatible` for callers that remember the answer themselves."""
         own, _, ends = self._borders(first)
         other, starts, _ = self._borders(second)
         if not (own and other):

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -47,6 +48,35 @@ def test_ids_equal_the_library_and_decode_back():
         assert b"".join(token_bytes(ranks)[ids]) == text.encode()
 
 
+def test_many_texts_are_encoded_side_by_side():
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    own = ByteEncoder(ranks)
+    library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=read_ranks(ranks), special_tokens={})
+
+    def alone(match):
+        raise AssertionError(f"{match!r} was encoded by itself")
+
+    own.table.encode = alone
+    # Random words of syllables, made up for the test: half of them need an earlier token to change.
+    draw = random.Random(3)
+    words = ["".join(draw.choices(["th", "er", "ing", "tion", "que", "ó", "X", "on", "'s", "\u00a0", "\x1c"], k=draw.randint(1, 8))) for _ in range(5000)]
+    texts = [" ".join(draw.choices(words, k=20)) for _ in range(1000)] + made_up_texts(500)[:500]
+    got = own.encode_all(pa.array([None, *texts, ""])).to_pylist()
+    assert got == [[], *map(library.encode_ordinary, texts), []]
+
+
+def test_another_split_pattern_cuts_whole_texts():
+    ranks, pattern = tokenizer_file("byte_bpe_50k.tiktoken"), r"\w+ \w+|\s+|\S"
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=read_ranks(ranks), special_tokens={})
+    text = "two words in one match, then more of them"
+    assert ByteEncoder(ranks, pattern).encode(text).tolist() == library.encode_ordinary(text)
+
+
+def test_a_byte_without_a_token_is_an_error():
+    with pytest.raises(ValueError):
+        ByteEncoder(b"YQ== 0\nYg== 1\n").encode("abc")
+
+
 def test_reports_over_odd_rows(spark, pieces):
     # Null, empty, repeated and long texts, and a column named like a result.
     texts = [None, "", "same text", "same text", "long text " * 3000]

@@ -38,6 +38,21 @@ def test_every_prefix_count_is_exact(pieces):
             assert counter.longest_prefix(text, budget) == max(n for n, c in enumerate(want) if c <= budget)
 
 
+def test_many_words_are_counted_side_by_side(pieces):
+    counter = PrefixCounter(tokenizer_file("piece_bpe_32k.model"))
+    alone, count_alone = [], counter.table.prefix_tokens
+    counter.table.prefix_tokens = lambda word: alone.append(word) or count_alone(word)
+    # Random words of syllables, made up for the test, with blanks side by side and characters outside the vocabulary.
+    draw = random.Random(5)
+    words = ["".join(draw.choices(["th", "er", "ing", "tion", "que", "ó", "X", "\n", "🙂", "\u1234"], k=draw.randint(1, 8))) for _ in range(5000)]
+    texts = ["".join(w + draw.choice([" ", " ", "  ", "▁   "]) for w in draw.choices(words, k=20)) for _ in range(1000)]
+    totals, fits = counter.measure(pa.array([None, *texts, "", " "]), 10_000)
+    assert totals.tolist() == [0, *(len(pieces.encode(t)) for t in texts), 0, len(pieces.encode(" "))]
+    assert fits.tolist() == [0, *map(len, texts), 0, 1]
+    assert len(alone) < 100
+    assert [len(column) for column in counter.measure(pa.array([], pa.string()), 5)] == [0, 0]
+
+
 def test_ids_equal_the_library_and_decode_back():
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     own = ByteEncoder(ranks)
